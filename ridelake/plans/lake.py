@@ -58,6 +58,7 @@ class Lake:
         self.raw_name = f"{self.raw_db}.{config.raw_table}"
         self.curated_name = f"{self.curated_db}.{config.curated_table}"
         self.log_name = f"{self.raw_db}.{config.raw_table}_ingest_log"
+        self.log_location = f"{self.root}/sor/{config.raw_table}_ingest_log"
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str, config: LakeConfig = DEFAULT) -> "Lake":
@@ -65,6 +66,10 @@ class Lake:
         root, namespace = run_folder(spark, name)
         return cls(spark, root, namespace, config).create()
 
+    def with_session(self, spark: SparkSession) -> "Lake":
+        """The same lake, used from another session (e.g. a streaming batch's)."""
+        return Lake(spark, self.root, self.namespace, self.config)
+
     # -- tables ---------------------------------------------------------------
 
     def create(self) -> "Lake":
@@ -99,7 +104,7 @@ LOCATION {_quote(self.root + '/sot/' + self.config.curated_table)}"""
 USING parquet
 PARTITIONED BY (batch_id)
 COMMENT 'One status row per landed file handled by ingest'
-LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_ingest_log')}"""
+LOCATION {_quote(self.log_location)}"""
         )
         return self
 
