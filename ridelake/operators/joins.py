@@ -17,14 +17,16 @@ def join_small(
     on: str | list[str],
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Join ``large`` with ``small``, broadcasting ``small`` only when it is small.
 
     The row count of ``small`` is measured first.  At or below ``max_rows``
     the join is a broadcast hash join and ``large`` is never shuffled; above
     it the join falls back to a shuffle join, where adaptive execution can
-    still split skewed keys.
+    still split skewed keys.  A caller that already knows the row count of
+    ``small`` passes it as ``small_rows`` to skip the count.
     """
-    if small.count() <= max_rows:
+    if (small.count() if small_rows is None else small_rows) <= max_rows:
         small = F.broadcast(small)
     return large.join(small, on, how)

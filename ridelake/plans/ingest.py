@@ -33,6 +33,7 @@ def raw_rows(
     layouts: Sequence[DataFrame],
     files: DataFrame,
     delivery_ids: Sequence[int] | None = None,
+    n_files: int | None = None,
 ) -> DataFrame:
     """Trip rows of the chosen landings, conformed, with dtref and src_file.
 
@@ -43,27 +44,34 @@ def raw_rows(
     trip rows are filtered where they are read and never shuffled.
     """
     chosen = files.select("delivery_id", "dtref", F.col("file_name").alias("src_file"))
+    if n_files is None:
+        n_files = chosen.count()
     parts = []
     for layout in layouts:
         rows = conform_trips(layout)
         if delivery_ids is not None:
             rows = rows.where(F.col("delivery_id").isin(list(delivery_ids)))
-        parts.append(join_small(rows, chosen, "delivery_id", "inner").select(*RAW_COLUMNS))
+        joined = join_small(rows, chosen, "delivery_id", "inner", small_rows=n_files)
+        parts.append(joined.select(*RAW_COLUMNS))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def landings_with_rows(layouts: Sequence[DataFrame], files: DataFrame) -> DataFrame:
+def landings_with_rows(
+    layouts: Sequence[DataFrame], files: DataFrame, n_files: int | None = None
+) -> DataFrame:
     """delivery_id of the landings in ``files`` that hold at least one row.
 
     Reads only the delivery_id column of the trip rows.
     """
     ids = files.select("delivery_id")
+    if n_files is None:
+        n_files = ids.count()
     found = None
     for layout in layouts:
-        part = join_small(layout.select("delivery_id"), ids, "delivery_id", "left_semi")
+        part = join_small(layout.select("delivery_id"), ids, "delivery_id", "left_semi", small_rows=n_files)
         found = part if found is None else found.unionByName(part)
     return found.distinct()
 
@@ -92,8 +100,12 @@ def ingest_landings(
     spark = lake.spark
     batch_id = batch_id or uuid.uuid4().hex
     candidates = watched(landings, lake.config) if watched_only else landings
-    seen = with_partition(candidates).select(
-        "delivery_id", "bucket", "object_key", "landed_at", "file_name", "dtref"
+    # The batch's landings, one row each; checkpointed because the winners
+    # and the status rows both read them.
+    seen = (
+        with_partition(candidates)
+        .select("delivery_id", "bucket", "object_key", "landed_at", "file_name", "dtref")
+        .checkpoint(eager=True)
     )
     accepted = seen.where(F.col("dtref").isNotNull())
     order = F.struct(*[F.col(c) for c in LANDING_ORDER])
@@ -121,10 +133,11 @@ def ingest_landings(
         ids = None
         if n_files <= ID_FILTER_MAX:
             ids = [r[0] for r in winners.select("delivery_id").collect()]
-        rows = raw_rows(layouts, winners, ids)
+        rows = raw_rows(layouts, winners, ids, n_files)
+        with_rows = landings_with_rows(layouts, winners, n_files)
         empty = [
             (r["dtref"], r["file_name"])
-            for r in winners.join(landings_with_rows(layouts, winners), "delivery_id", "left_anti").collect()
+            for r in winners.join(with_rows, "delivery_id", "left_anti").collect()
         ]
         lake.replace_files(rows, empty)
 
@@ -132,8 +145,8 @@ def ingest_landings(
     first_in_batch = accepted.groupBy("dtref").agg(F.min(order).getField("delivery_id").alias("_first_id"))
     won = winners.select("delivery_id", F.lit(True).alias("_won"))
     ok = F.col("dtref").isNotNull()
-    joined = join_small(seen, won, "delivery_id", "left")
-    joined = join_small(joined, had_month, "dtref", "left")
+    joined = join_small(seen, won, "delivery_id", "left", small_rows=n_files)
+    joined = join_small(joined, had_month, "dtref", "left", small_rows=len(months_before))
     joined = join_small(joined, first_in_batch, "dtref", "left")
     status = joined.select(
         "delivery_id",
