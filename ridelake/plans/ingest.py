@@ -76,17 +76,32 @@ def landings_with_rows(
     return found.distinct()
 
 
+class TableRows:
+    """Trip rows kept in tables keyed by ``delivery_id``, one table per layout."""
+
+    def __init__(self, layouts: Sequence[DataFrame]) -> None:
+        self.layouts = list(layouts)
+
+    def rows(self, files: DataFrame, ids: Sequence[int] | None, n_files: int) -> DataFrame:
+        return raw_rows(self.layouts, files, ids, n_files)
+
+    def with_rows(self, files: DataFrame, n_files: int) -> DataFrame:
+        return landings_with_rows(self.layouts, files, n_files)
+
+
 def ingest_landings(
     lake: Lake,
     landings: DataFrame,
-    layouts: Sequence[DataFrame],
+    layouts,
     batch_id: str | None = None,
     watched_only: bool = True,
 ) -> DataFrame:
     """Ingest a batch of landings into ``lake``'s raw table.
 
     ``landings`` has the deliveries columns (delivery_id, bucket,
-    object_key, landed_at).  Landings outside the watched prefix of the
+    object_key, landed_at).  ``layouts`` gives the landings' trip rows:
+    either trip-row tables keyed by delivery_id (one per physical layout)
+    or a row source such as :class:`ridelake.plans.landed.LandedFileRows`.  Landings outside the watched prefix of the
     landing bucket are ignored; those without a month in their file name
     are quarantined with status 500.  For every file name, the batch's
     newest landing replaces the table's rows for that name unless the
@@ -99,6 +114,7 @@ def ingest_landings(
     """
     spark = lake.spark
     batch_id = batch_id or uuid.uuid4().hex
+    source = layouts if hasattr(layouts, "with_rows") else TableRows(layouts)
     candidates = watched(landings, lake.config) if watched_only else landings
     # The batch's landings, one row each; checkpointed because the winners
     # and the status rows both read them.
@@ -128,13 +144,14 @@ def ingest_landings(
     )
     months_before = lake.raw_partition_months()
 
-    n_files = winners.count()
+    # One bounded collect gives both the file count and, for a batch of few
+    # files, the ids to push down to the trip-row scan.
+    listed = winners.select("delivery_id").limit(ID_FILTER_MAX + 1).collect()
+    n_files = len(listed) if len(listed) <= ID_FILTER_MAX else winners.count()
     if n_files:
-        ids = None
-        if n_files <= ID_FILTER_MAX:
-            ids = [r[0] for r in winners.select("delivery_id").collect()]
-        rows = raw_rows(layouts, winners, ids, n_files)
-        with_rows = landings_with_rows(layouts, winners, n_files)
+        ids = [r[0] for r in listed] if n_files <= ID_FILTER_MAX else None
+        rows = source.rows(winners, ids, n_files)
+        with_rows = source.with_rows(winners, n_files)
         empty = [
             (r["dtref"], r["file_name"])
             for r in winners.join(with_rows, "delivery_id", "left_anti").collect()

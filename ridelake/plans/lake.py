@@ -108,31 +108,40 @@ LOCATION {_quote(self.log_location)}"""
         )
         return self
 
+    def table(self, name: str) -> DataFrame:
+        """A table of this lake, with its file listing refreshed.
+
+        Streams write through their own sessions; refreshing first makes a
+        read see their latest partitions and files.
+        """
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
     def raw(self) -> DataFrame:
         """The raw table as users read it: 19 trip columns, dtref, src_file."""
-        return self.spark.table(self.raw_name).select(*RAW_COLUMNS)
+        return self.table(self.raw_name).select(*RAW_COLUMNS)
 
     def scan_partition(self, dtref: int | str) -> DataFrame:
         """One raw month, pruned to its partition, without src_file."""
         month = parse_month(dtref)
         return (
-            self.spark.table(self.raw_name)
+            self.table(self.raw_name)
             .where(F.col("dtref") == F.lit(month))
             .select(*TRIP_NAMES, "dtref")
         )
 
     def raw_months_with_files(self, months: Iterable[int] | None = None) -> DataFrame:
         """Raw rows restricted to ``months`` (all when None), as stored."""
-        df = self.spark.table(self.raw_name)
+        df = self.table(self.raw_name)
         if months is not None:
             df = df.where(F.col("dtref").isin([int(m) for m in months]))
         return df
 
     def curated(self) -> DataFrame:
-        return self.spark.table(self.curated_name).select(*RIDE_NAMES)
+        return self.table(self.curated_name).select(*RIDE_NAMES)
 
     def ingest_log(self) -> DataFrame:
-        return self.spark.table(self.log_name)
+        return self.table(self.log_name)
 
     def partition_months(self, table: str) -> list[int]:
         """Months registered in ``table``'s catalog partitions (metadata only)."""

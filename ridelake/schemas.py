@@ -43,6 +43,11 @@ TRIP_NAMES = [n for n, _, _ in TRIP_COLUMNS]
 # the file name used as the second partition level (see plans.lake).
 RAW_COLUMNS = TRIP_NAMES + ["dtref", "src_file"]
 
+RAW_SCHEMA = T.StructType(
+    TRIP_SCHEMA.fields
+    + [T.StructField("dtref", T.IntegerType()), T.StructField("src_file", T.StringType())]
+)
+
 # The curated rides: five typed trip columns and the month.
 RIDE_COLUMNS: list[tuple[str, T.DataType, str]] = [
     ("vendorid", T.LongType(), "Vendor ID"),

@@ -9,6 +9,7 @@ failure, or restarting from the checkpoint, leaves the same tables.
 from ridelake.streaming.streams import (
     start_curate_stream,
     start_ingest_stream,
+    start_landing_stream,
     start_requests_ingest_stream,
     start_route_stream,
 )
@@ -16,6 +17,7 @@ from ridelake.streaming.streams import (
 __all__ = [
     "start_curate_stream",
     "start_ingest_stream",
+    "start_landing_stream",
     "start_requests_ingest_stream",
     "start_route_stream",
 ]

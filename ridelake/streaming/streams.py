@@ -66,6 +66,35 @@ def start_ingest_stream(
     return _start(landings, handle, checkpoint, available_now, name)
 
 
+def start_landing_stream(
+    spark: SparkSession,
+    landing_root: str,
+    lake: Lake,
+    checkpoint: str,
+    available_now: bool = False,
+    max_files: int | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Ingest files as they land under ``landing_root`` (``<bucket>/<key>``).
+
+    The stream lists new files by metadata only; each micro-batch reads the
+    new files of the watched prefix, one Parquet scan per physical layout.
+    A file stream sees each path once, so a correction must land as a new
+    file (any folder; the file name decides what it replaces).
+    """
+    from ridelake.plans.landed import LandedFileRows
+    from ridelake.sources.landing import landings_from_listing, stream_landing_listing
+
+    tag = _tag(checkpoint)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        listing = landings_from_listing(batch, landing_root).checkpoint(eager=True)
+        ingest_landings(lake.with_session(session), listing, LandedFileRows(listing), batch_id=f"{tag}-{epoch_id}")
+
+    return _start(stream_landing_listing(spark, landing_root, max_files), handle, checkpoint, available_now, name)
+
+
 def start_requests_ingest_stream(
     log: DataFrame,
     lake: Lake,
