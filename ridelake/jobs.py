@@ -191,6 +191,16 @@ def reconcile_raw_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reconcile_raw_curated(_project(_raw_inputs(spark, data_dir)))
 
 
+def curated_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: rides without passengers, with zero passengers, refunds, odd durations."""
+    return reports.curated_month_profile(_rides(spark, data_dir))
+
+
+def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file name: days from the end of its month to its first and current landing."""
+    return landing.landing_lag(LakeSources(spark, data_dir).deliveries())
+
+
 def out_of_month_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per month whose pickup is missing or in another month."""
     return reports.out_of_month_rides(_rides(spark, data_dir))

@@ -107,3 +107,34 @@ def ingest_status(deliveries: DataFrame, config: LakeConfig = DEFAULT) -> DataFr
         .alias("action"),
         F.coalesce(F.col("_current"), F.lit(False)).alias("current"),
     )
+
+
+def landing_lag(deliveries: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
+    """How late each file name of the watched prefix landed, and was last corrected.
+
+    One row per eligible file name: its month, first and current landing
+    times, the number of landings, and the whole days from the end of the
+    month to the first and to the current landing.  A month that is not a
+    calendar month (such as 202313) has NULL lags.
+    """
+    accepted = eligible(deliveries, config)
+    per_file = accepted.groupBy("file_name").agg(
+        F.min("landed_at").alias("first_landed_at"),
+        F.max(F.struct(*[F.col(c) for c in LANDING_ORDER])).getField("landed_at").alias("current_landed_at"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+    dtref = month_of_file_name(F.col("file_name"))
+    month = dtref % 100
+    month_end = F.when(
+        (month >= 1) & (month <= 12),
+        F.add_months(F.make_date((dtref / 100).cast("int"), month, F.lit(1)), 1),
+    )
+    return per_file.select(
+        "file_name",
+        dtref.alias("dtref"),
+        "first_landed_at",
+        "current_landed_at",
+        "deliveries",
+        F.datediff(F.to_date("first_landed_at"), month_end).alias("days_to_first"),
+        F.datediff(F.to_date("current_landed_at"), month_end).alias("days_to_current"),
+    )

@@ -164,6 +164,34 @@ SELECT dtref, count(*) AS rides,
 FROM rides GROUP BY dtref
 """
 
+CURATED_MONTH_PROFILE = _BASE + """
+SELECT dtref, count(*) AS rides,
+       count(*) FILTER (WHERE passenger_count IS NULL) AS null_passengers,
+       count(*) FILTER (WHERE passenger_count = 0) AS zero_passengers,
+       count(*) FILTER (WHERE total_amount < 0) AS negative_totals,
+       count(*) FILTER (WHERE tpep_dropoff_datetime <= tpep_pickup_datetime) AS non_positive_durations
+FROM rides GROUP BY dtref
+"""
+
+LANDING_LAG = "WITH" + _LANDINGS + """,
+per_file AS (
+  SELECT file_name, any_value(dtref) AS dtref, min(landed_at) AS first_landed_at,
+         arg_max(landed_at, (landed_at, object_key, delivery_id)) AS current_landed_at,
+         count(*) AS deliveries
+  FROM watched WHERE dtref IS NOT NULL GROUP BY file_name
+),
+ends AS (
+  SELECT *, CASE WHEN dtref % 100 BETWEEN 1 AND 12
+                 THEN make_date(CAST(dtref // 100 AS BIGINT), CAST(dtref % 100 AS BIGINT), 1) + INTERVAL 1 MONTH
+            END AS month_end
+  FROM per_file
+)
+SELECT file_name, dtref, first_landed_at, current_landed_at, deliveries,
+       CAST(date_diff('day', CAST(month_end AS DATE), CAST(first_landed_at AS DATE)) AS INTEGER) AS days_to_first,
+       CAST(date_diff('day', CAST(month_end AS DATE), CAST(current_landed_at AS DATE)) AS INTEGER) AS days_to_current
+FROM ends
+"""
+
 # Bus-log bodies: which are objects, which hold event keys, their fields.
 _BUS = """
 valid_bus AS (
@@ -364,6 +392,8 @@ BY_JOB: dict[str, str] = {
     "avg_passengers_by_month_hour": AVG_PASSENGERS_BY_MONTH_HOUR,
     "reconcile_raw_curated": RECONCILE_RAW_CURATED,
     "out_of_month_rides": OUT_OF_MONTH_RIDES,
+    "curated_month_profile": CURATED_MONTH_PROFILE,
+    "landing_lag": LANDING_LAG,
     "match_arrival_events": MATCH_ARRIVAL_EVENTS,
     "route_arrivals": ROUTE_ARRIVALS,
     "route_partition_events": ROUTE_PARTITION_EVENTS,
