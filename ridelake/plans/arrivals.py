@@ -21,10 +21,13 @@ def named_landings(requests: DataFrame, deliveries: DataFrame, lake: Lake) -> Da
     source bucket and source key exactly.  A request repeated any number of
     times names its landings once (semi join).
     """
+    # The distinct (bucket, key) pairs requested: small, and read twice (to
+    # size the join and in the join), so checkpointed once.
     wanted = (
         requests_for_table(requests, lake.config)
         .select(F.col("src_bucket").alias("bucket"), F.col("source_key").alias("object_key"))
         .distinct()
+        .checkpoint(eager=True)
     )
     return join_small(deliveries, wanted, ["bucket", "object_key"], "left_semi")
 
