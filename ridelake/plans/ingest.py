@@ -106,7 +106,8 @@ def ingest_landings(
     are quarantined with status 500.  For every file name, the batch's
     newest landing replaces the table's rows for that name unless the
     table already holds a newer landing of it.  Returns the status rows
-    written to the ingest log for this batch.
+    written to the ingest log for this batch.  Re-running a batch gives
+    the same tables.
 
     ``watched_only=False`` takes the landings as already chosen (for
     instance named by routed ingest requests), whatever their bucket or
@@ -126,23 +127,22 @@ def ingest_landings(
     accepted = seen.where(F.col("dtref").isNotNull())
     order = F.struct(*[F.col(c) for c in LANDING_ORDER])
 
-    # What the table already holds, per file name, from earlier batches.
-    held = (
-        lake.ingest_log()
-        .where(F.col("current") & (F.col("batch_id") != F.lit(batch_id)))
-        .groupBy("file_name")
-        .agg(F.max(order).alias("_held"))
-    )
+    # What the table already holds for the file names of the batch's months:
+    # the file-state table, read only for those months, so a batch's cost
+    # does not grow with the lake's history.
+    batch_months = sorted(r[0] for r in accepted.select("dtref").distinct().collect())
+    state = lake.file_state(batch_months).checkpoint(eager=True)
+    held = state.select("file_name", order.alias("_held"))
     # Winners: per file name, the batch's newest landing, unless the table
     # holds a newer one.  One row per file name; checkpointed so that the
     # write, the status rows and a retry all see the same list.
     winners = (
         join_small(latest_per_file(accepted), held, "file_name", "left")
         .where(F.col("_held").isNull() | (order >= F.col("_held")))
-        .select("delivery_id", "dtref", "file_name")
+        .select("delivery_id", "dtref", "file_name", "object_key", "landed_at")
         .checkpoint(eager=True)
     )
-    months_before = lake.raw_partition_months()
+    months_before = sorted(set(lake.partition_months(lake.files_name)) & set(batch_months))
 
     # One bounded collect gives both the file count and, for a batch of few
     # files, the ids to push down to the trip-row scan.
@@ -157,6 +157,18 @@ def ingest_landings(
             for r in winners.join(with_rows, "delivery_id", "left_anti").collect()
         ]
         lake.replace_files(rows, empty)
+        # Record what the table now holds, after its rows are written: a
+        # failure in between is repaired by replaying the batch.
+        columns = ["file_name", "delivery_id", "object_key", "landed_at", "dtref"]
+        merged = (
+            state.select(*columns)
+            .unionByName(winners.select(*columns))
+            .groupBy("file_name")
+            .agg(F.max(F.struct(*[F.col(c) for c in (*LANDING_ORDER, "dtref")])).alias("_s"))
+            .select("file_name", *[F.col(f"_s.{c}").alias(c) for c in ("delivery_id", "object_key", "landed_at", "dtref")])
+            .checkpoint(eager=True)
+        )
+        lake._dynamic_overwrite(merged, lake.files_name)
 
     had_month = spark.createDataFrame([(m, True) for m in months_before], "dtref int, _had_month boolean")
     first_in_batch = accepted.groupBy("dtref").agg(F.min(order).getField("delivery_id").alias("_first_id"))

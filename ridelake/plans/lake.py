@@ -59,6 +59,7 @@ class Lake:
         self.curated_name = f"{self.curated_db}.{config.curated_table}"
         self.log_name = f"{self.raw_db}.{config.raw_table}_ingest_log"
         self.log_location = f"{self.root}/sor/{config.raw_table}_ingest_log"
+        self.files_name = f"{self.raw_db}.{config.raw_table}_files"
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str, config: LakeConfig = DEFAULT) -> "Lake":
@@ -105,6 +106,14 @@ USING parquet
 PARTITIONED BY (batch_id)
 COMMENT 'One status row per landed file handled by ingest'
 LOCATION {_quote(self.log_location)}"""
+        )
+        sql(
+            f"""CREATE TABLE IF NOT EXISTS {self.files_name} (
+  file_name STRING, delivery_id BIGINT, object_key STRING, landed_at TIMESTAMP_NTZ, dtref INT)
+USING parquet
+PARTITIONED BY (dtref)
+COMMENT 'The landing each file name of the raw table holds'
+LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_files')}"""
         )
         return self
 
@@ -143,6 +152,10 @@ LOCATION {_quote(self.log_location)}"""
     def ingest_log(self) -> DataFrame:
         return self.table(self.log_name)
 
+    def file_state(self, months: Iterable[int]) -> DataFrame:
+        """The landing held for each file name of ``months`` (partition-pruned)."""
+        return self.table(self.files_name).where(F.col("dtref").isin([int(m) for m in months]))
+
     def partition_months(self, table: str) -> list[int]:
         """Months registered in ``table``'s catalog partitions (metadata only)."""
         rows = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
