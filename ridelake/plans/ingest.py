@@ -3,10 +3,12 @@
 A landing is identified by its file name alone; the raw table holds, per
 file name, the rows of its current landing (latest landed_at, then greatest
 object key, then greatest delivery id).  Each ingest run handles a batch of
-landings, compares them with what the table already holds (the ingest log),
-writes the winners' rows under ``dtref=<month>/file_id=<digest>``, empties
-files whose winning landing has no rows, and appends one status row per
-landing to the ingest log.  Re-running a batch leaves the same table.
+landings, compares them with what the table already holds (the file-state
+table, read only for the batch's months), writes the winners' rows under
+``dtref=<month>/file_id=<digest>``, empties files whose winning landing has
+no rows, records the winners in the file-state table and appends one status
+row per landing to the ingest log.  Re-running a batch leaves the same
+tables.
 """
 
 from __future__ import annotations
@@ -60,18 +62,25 @@ def raw_rows(
 
 
 def landings_with_rows(
-    layouts: Sequence[DataFrame], files: DataFrame, n_files: int | None = None
+    layouts: Sequence[DataFrame],
+    files: DataFrame,
+    n_files: int | None = None,
+    delivery_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """delivery_id of the landings in ``files`` that hold at least one row.
 
-    Reads only the delivery_id column of the trip rows.
+    Reads only the delivery_id column of the trip rows (and, given
+    ``delivery_ids``, only row groups that may hold them).
     """
     ids = files.select("delivery_id")
     if n_files is None:
         n_files = ids.count()
     found = None
     for layout in layouts:
-        part = join_small(layout.select("delivery_id"), ids, "delivery_id", "left_semi", small_rows=n_files)
+        keys = layout.select("delivery_id")
+        if delivery_ids is not None:
+            keys = keys.where(F.col("delivery_id").isin(list(delivery_ids)))
+        part = join_small(keys, ids, "delivery_id", "left_semi", small_rows=n_files)
         found = part if found is None else found.unionByName(part)
     return found.distinct()
 
@@ -81,12 +90,14 @@ class TableRows:
 
     def __init__(self, layouts: Sequence[DataFrame]) -> None:
         self.layouts = list(layouts)
+        self._ids: Sequence[int] | None = None
 
     def rows(self, files: DataFrame, ids: Sequence[int] | None, n_files: int) -> DataFrame:
+        self._ids = ids
         return raw_rows(self.layouts, files, ids, n_files)
 
     def with_rows(self, files: DataFrame, n_files: int) -> DataFrame:
-        return landings_with_rows(self.layouts, files, n_files)
+        return landings_with_rows(self.layouts, files, n_files, self._ids)
 
 
 def ingest_landings(
