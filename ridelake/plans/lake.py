@@ -174,17 +174,18 @@ LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_files')}"""
     # -- writes ---------------------------------------------------------------
 
     def _dynamic_overwrite(self, df: DataFrame, table: str) -> None:
+        """Overwrite exactly the partitions present in ``df``.
+
+        The session is switched to dynamic partition overwrite and left so:
+        restoring the previous mode afterwards could race with another write
+        in the same session and turn its partition overwrite into a
+        whole-table one.  Dynamic mode never replaces more than static mode.
+        """
         session = df.sparkSession
         key = "spark.sql.sources.partitionOverwriteMode"
-        before = session.conf.get(key, None)
-        session.conf.set(key, "dynamic")
-        try:
-            df.write.insertInto(table, overwrite=True)
-        finally:
-            if before is None:
-                session.conf.unset(key)
-            else:
-                session.conf.set(key, before)
+        if (session.conf.get(key, "static") or "").lower() != "dynamic":
+            session.conf.set(key, "dynamic")
+        df.write.insertInto(table, overwrite=True)
 
     def _static_overwrite(self, df: DataFrame, table: str, spec: str, columns: list[str]) -> None:
         """Replace one partition by ``df`` (which may be empty) and register it."""
