@@ -158,8 +158,12 @@ def start_route_stream(
 def ingest_log_changes(lake: Lake, spark: SparkSession) -> DataFrame:
     """Stream of months changed by ingest, read from the lake's ingest log."""
     log = lake.ingest_log()
+    # A replayed ingest batch rewrites its log partition; files it replaced
+    # may be gone by the time this stream reads them, and their rows are in
+    # the new files anyway.
     return (
         spark.readStream.schema(log.schema)
+        .option("ignoreMissingFiles", "true")
         .parquet(lake.log_location)
         .where((F.col("status") == 200) & F.col("current"))
         .select("dtref")
