@@ -162,3 +162,14 @@ def test_bad_partition_fails_before_reading(spark):
     lake = Lake(spark, "/nonexistent-root", "never_")
     with pytest.raises(ValueError):
         curate_partition(lake, "")
+
+
+def test_empty_inputs(spark, landings):
+    _deliveries, layouts = landings
+    lake = Lake.fresh(spark, "t_empty")
+    nothing = spark.createDataFrame([], DELIVERY)
+    assert ingest_landings(lake, nothing, layouts).count() == 0
+    assert lake.raw().count() == 0
+    assert curate_all_months(lake) == []
+    assert curate_months(lake, []) == []
+    assert lake.curated().count() == 0
