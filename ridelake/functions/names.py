@@ -11,7 +11,7 @@ MONTH_IN_NAME = r"([0-9]{4})-([0-9]{2})"
 
 # Scheme and authority of a URL: everything up to the first "://", then up to
 # the first "/", "?" or "#".  Group 1 is the path, up to the first "?" or "#".
-URL_PATH = r"^.*?://[^/?#]*([^?#]*)"
+URL_PATH = r"(?s)^.*?://[^/?#]*([^?#]*)"
 
 
 def blank_to_null(c: Column) -> Column:

@@ -342,7 +342,7 @@ PLAN_LANDING_KEYS = """
 WITH planned AS (
   SELECT request_id,
          nullif(url, '') IS NOT NULL AND nullif(workload, '') IS NOT NULL AS ok,
-         regexp_extract(url, '^.*?://[^/?#]*([^?#]*)', 1) AS path,
+         regexp_extract(url, '(?s)^.*?://[^/?#]*([^?#]*)', 1) AS path,
          workload, bucket
   FROM fetch_manifest
 ),
