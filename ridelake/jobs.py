@@ -40,7 +40,7 @@ def _raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw table holds, computed from the inputs without writing."""
     src = LakeSources(spark, data_dir)
     current = landing.current_deliveries(src.deliveries())
-    return raw_rows(src.trip_layouts(), current)
+    return raw_rows(src.trip_layouts(), current, n_files=current.count())
 
 
 def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
