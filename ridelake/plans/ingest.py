@@ -61,44 +61,15 @@ def raw_rows(
     return out
 
 
-def landings_with_rows(
-    layouts: Sequence[DataFrame],
-    files: DataFrame,
-    n_files: int | None = None,
-    delivery_ids: Sequence[int] | None = None,
-) -> DataFrame:
-    """delivery_id of the landings in ``files`` that hold at least one row.
-
-    Reads only the delivery_id column of the trip rows (and, given
-    ``delivery_ids``, only row groups that may hold them).
-    """
-    ids = files.select("delivery_id")
-    if n_files is None:
-        n_files = ids.count()
-    found = None
-    for layout in layouts:
-        keys = layout.select("delivery_id")
-        if delivery_ids is not None:
-            keys = keys.where(F.col("delivery_id").isin(list(delivery_ids)))
-        part = join_small(keys, ids, "delivery_id", "left_semi", small_rows=n_files)
-        found = part if found is None else found.unionByName(part)
-    return found.distinct()
-
-
 class TableRows:
     """Trip rows kept in tables keyed by ``delivery_id``, one table per layout."""
 
     def __init__(self, layouts: Sequence[DataFrame]) -> None:
         self.layouts = list(layouts)
-        self._ids: Sequence[int] | None = None
 
     def rows(self, files: DataFrame, ids: Sequence[int] | None, n_files: int) -> DataFrame:
-        self._ids = ids
         return raw_rows(self.layouts, files, ids, n_files)
 
-    def with_rows(self, files: DataFrame, n_files: int) -> DataFrame:
-        return landings_with_rows(self.layouts, files, n_files, self._ids)
-
 
 def ingest_landings(
     lake: Lake,
@@ -126,7 +97,7 @@ def ingest_landings(
     """
     spark = lake.spark
     batch_id = batch_id or uuid.uuid4().hex
-    source = layouts if hasattr(layouts, "with_rows") else TableRows(layouts)
+    source = layouts if hasattr(layouts, "rows") else TableRows(layouts)
     candidates = watched(landings, lake.config) if watched_only else landings
     # The batch's landings, one row each; checkpointed because the winners
     # and the status rows both read them.
@@ -161,13 +132,7 @@ def ingest_landings(
     n_files = len(listed) if len(listed) <= ID_FILTER_MAX else winners.count()
     if n_files:
         ids = [r[0] for r in listed] if n_files <= ID_FILTER_MAX else None
-        rows = source.rows(winners, ids, n_files)
-        with_rows = source.with_rows(winners, n_files)
-        empty = [
-            (r["dtref"], r["file_name"])
-            for r in winners.join(with_rows, "delivery_id", "left_anti").collect()
-        ]
-        lake.replace_files(rows, empty)
+        lake.replace_files(source.rows(winners, ids, n_files), winners)
         # Record what the table now holds, after its rows are written: a
         # failure in between is repaired by replaying the batch.
         columns = ["file_name", "delivery_id", "object_key", "landed_at", "dtref"]

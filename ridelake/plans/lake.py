@@ -20,7 +20,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.config import DEFAULT, LakeConfig
@@ -197,23 +197,33 @@ LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_files')}"""
         finally:
             session.catalog.dropTempView(view)
 
-    def replace_files(self, rows: DataFrame, empty_files: list[tuple[int, str]]) -> None:
-        """Replace the raw rows of the files in ``rows`` and clear ``empty_files``.
-
-        ``rows`` holds the 19 trip columns, ``dtref`` and ``src_file``.  Each
-        (month, file) partition present in ``rows`` is overwritten; all other
-        partitions keep their rows.  Each ``(dtref, file name)`` of
-        ``empty_files`` is emptied but stays registered, as a file that
-        landed empty replaces the file's earlier rows with none.
+    def replace_files(self, rows: DataFrame, files: DataFrame) -> None:
+        """Make the raw table hold ``rows`` for each file of ``files``.
+
+        ``rows`` holds the 19 trip columns, ``dtref`` and ``src_file``;
+        ``files`` (dtref, file_name) lists every file being replaced,
+        including files whose new content has no rows.  Each (month, file)
+        partition present in ``rows`` is overwritten; each listed file with
+        no rows is emptied but stays registered, as a file that landed
+        empty replaces its earlier rows with none.  All other partitions
+        keep their rows.  Which files had rows is observed during the write
+        itself, so the trip rows are read once.
         """
-        stored = rows.withColumn("file_id", file_id_of(F.col("src_file"))).select(*RAW_STORED)
+        observation = Observation(f"written_files_{uuid.uuid4().hex}")
+        stored = (
+            rows.observe(observation, F.collect_set("src_file").alias("files"))
+            .withColumn("file_id", file_id_of(F.col("src_file")))
+            .select(*RAW_STORED)
+        )
         self._dynamic_overwrite(stored, self.raw_name)
-        if empty_files:
-            nothing = stored.limit(0)
-            for month, name in empty_files:
-                digest = hashlib.sha256(name.encode("utf-8")).hexdigest()
-                spec = f"dtref={int(month)}, file_id={_quote(digest)}"
-                self._static_overwrite(nothing, self.raw_name, spec, TRIP_NAMES + ["src_file"])
+        written = observation.get["files"]
+        present = self.spark.createDataFrame([(name,) for name in written], "file_name string")
+        empty = files.join(present, "file_name", "left_anti").select("dtref", "file_name").collect()
+        nothing = stored.limit(0)
+        for month, name in empty:
+            digest = hashlib.sha256(name.encode("utf-8")).hexdigest()
+            spec = f"dtref={int(month)}, file_id={_quote(digest)}"
+            self._static_overwrite(nothing, self.raw_name, spec, TRIP_NAMES + ["src_file"])
 
     def write_curated(
         self, rides: DataFrame, months: Iterable[int], mode: str = "overwrite"
