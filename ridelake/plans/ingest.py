@@ -152,7 +152,7 @@ def ingest_landings(
     ok = F.col("dtref").isNotNull()
     joined = join_small(seen, won, "delivery_id", "left", small_rows=n_files)
     joined = join_small(joined, had_month, "dtref", "left", small_rows=len(months_before))
-    joined = join_small(joined, first_in_batch, "dtref", "left")
+    joined = join_small(joined, first_in_batch, "dtref", "left", small_rows=len(batch_months))
     status = joined.select(
         "delivery_id",
         "bucket",
