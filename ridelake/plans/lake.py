@@ -60,6 +60,7 @@ class Lake:
         self.log_name = f"{self.raw_db}.{config.raw_table}_ingest_log"
         self.log_location = f"{self.root}/sor/{config.raw_table}_ingest_log"
         self.files_name = f"{self.raw_db}.{config.raw_table}_files"
+        self.requests_name = f"{self.raw_db}.{config.raw_table}_requests"
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str, config: LakeConfig = DEFAULT) -> "Lake":
@@ -114,6 +115,16 @@ USING parquet
 PARTITIONED BY (dtref)
 COMMENT 'The landing each file name of the raw table holds'
 LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_files')}"""
+        )
+        sql(
+            f"""CREATE TABLE IF NOT EXISTS {self.requests_name} (
+  log_id BIGINT, status INT, missing STRING, src_bucket STRING, src_key STRING,
+  src_prefix STRING, src_filename STRING, source_key STRING, dest_db STRING,
+  dest_table STRING, partition_col STRING, batch_id STRING)
+USING parquet
+PARTITIONED BY (batch_id)
+COMMENT 'Ingest requests routed from the bus log, one row per request'
+LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_requests')}"""
         )
         return self
 
@@ -152,6 +163,9 @@ LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_files')}"""
     def ingest_log(self) -> DataFrame:
         return self.table(self.log_name)
 
+    def routed_requests(self) -> DataFrame:
+        return self.table(self.requests_name)
+
     def file_state(self, months: Iterable[int]) -> DataFrame:
         """The landing held for each file name of ``months`` (partition-pruned)."""
         return self.table(self.files_name).where(F.col("dtref").isin([int(m) for m in months]))

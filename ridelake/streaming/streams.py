@@ -101,30 +101,25 @@ def start_requests_ingest_stream(
     deliveries: Tables,
     trip_layouts: Layouts,
     checkpoint: str,
-    requests_sink: str,
     available_now: bool = False,
     name: str | None = None,
 ) -> StreamingQuery:
     """Route each micro-batch of bus-log rows and ingest the landings they name.
 
-    Routed requests of every batch are also written to ``requests_sink``
-    (one status row per request, one folder per epoch, replaced on replay).
+    Routed requests of every batch are kept in the lake's requests table
+    (one status row per request, one partition per batch, replaced when the
+    batch is replayed).
     """
     tag = _tag(checkpoint)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        routed = route_arrivals(batch, lake.config)
-        target = f"{requests_sink.rstrip('/')}/epoch={epoch_id}"
-        routed.write.mode("overwrite").parquet(target)
-        requests = session.read.parquet(target)
-        ingest_from_requests(
-            lake.with_session(session),
-            requests,
-            deliveries(session),
-            trip_layouts(session),
-            batch_id=f"{tag}-{epoch_id}",
-        )
+        batch_lake = lake.with_session(session)
+        batch_id = f"{tag}-{epoch_id}"
+        routed = route_arrivals(batch, lake.config).withColumn("batch_id", F.lit(batch_id))
+        batch_lake._dynamic_overwrite(routed, lake.requests_name)
+        requests = batch_lake.routed_requests().where(F.col("batch_id") == F.lit(batch_id))
+        ingest_from_requests(batch_lake, requests, deliveries(session), trip_layouts(session), batch_id=batch_id)
 
     return _start(log, handle, checkpoint, available_now, name)
 
