@@ -1,4 +1,4 @@
-"""Reference SQL of the lake's jobs, for DuckDB over the input tables.
+"""SQL statements of the lake's jobs, for DuckDB over the input tables.
 
 Each constant states, in plain SQL over views named after the input tables
 (``deliveries``, ``trip_rows``, ``trip_rows_legacy``, ``arrival_log``,

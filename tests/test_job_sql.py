@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns the rows the SQL states."""
+"""Every job stated in SQL returns the rows its SQL states."""
 
 import pytest
 
 from ridelake import jobs
-from ridelake.reference_sql import BY_JOB
+from ridelake.job_sql import BY_JOB
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
 
@@ -13,7 +13,7 @@ ROUNDED = {"avg_total_by_month", "avg_passengers_by_hour", "avg_passengers_by_mo
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(BY_JOB))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_job_sql(spark, name, scale):
     folder = f"{data_root()}/{scale}"
     result = getattr(jobs, name)(spark, folder)
     names, expected = duckdb_rows(folder, BY_JOB[name])

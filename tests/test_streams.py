@@ -55,9 +55,9 @@ def test_crashed_batch_is_replayed_to_the_same_table(spark, scratch, monkeypatch
     query.awaitTermination()
     assert len(calls) == 2
 
-    reference = Lake.fresh(spark, "t_crash_ref")
-    ingest_landings(reference, deliveries, [trips])
+    expected = Lake.fresh(spark, "t_crash_expected")
+    ingest_landings(expected, deliveries, [trips])
     got = sorted((r.src_file, r.total_amount) for r in lake.raw().collect())
-    assert got == sorted((r.src_file, r.total_amount) for r in reference.raw().collect())
+    assert got == sorted((r.src_file, r.total_amount) for r in expected.raw().collect())
     assert got == [("yellow_tripdata_2023-05.parquet", 30.0), ("yellow_tripdata_2023-05.parquet", 31.0),
                    ("yellow_tripdata_2023-06.parquet", 20.0)]
