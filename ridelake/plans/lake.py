@@ -241,32 +241,38 @@ LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_requests')}"""
 
     def write_curated(
         self, rides: DataFrame, months: Iterable[int], mode: str = "overwrite"
-    ) -> None:
-        """Write rides of ``months`` into the curated table.
-
-        ``overwrite`` replaces each listed month with exactly the given
-        rides (a month without rides ends up empty) and leaves other months
-        alone.  ``append`` adds the rides to what the months hold, as an
-        unguarded rerun does.
+    ) -> list[int]:
+        """Write rides of ``months`` into the curated table; returns the months written.
+
+        ``overwrite`` of one month replaces it with exactly the given rides
+        (none leaves it empty).  ``overwrite`` of several months replaces
+        each month that has rides and returns which ones had them, so the
+        caller can empty the rest (see :meth:`clear_curated`).  ``append``
+        adds the rides to what the months hold, as an unguarded rerun does.
+        Other months are never touched.
         """
         months = sorted({parse_month(m) for m in months})
         rides = rides.select(*RIDE_NAMES)
         if mode == "append":
             rides.where(F.col("dtref").isin(months)).write.insertInto(self.curated_name)
-            return
+            return months
         if mode != "overwrite":
             raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
         if len(months) == 1:
             month = months[0]
             one = rides.where(F.col("dtref") == F.lit(month))
             self._static_overwrite(one, self.curated_name, f"dtref={month}", RIDE_NAMES[:-1])
-            return
-        chosen = rides.where(F.col("dtref").isin(months))
+            return months
+        observation = Observation(f"written_months_{uuid.uuid4().hex}")
+        chosen = rides.where(F.col("dtref").isin(months)).observe(
+            observation, F.collect_set("dtref").alias("months")
+        )
         # Rebalance by month before writing: each task then writes one or
         # few months, and adaptive execution sizes the tasks, so a big
         # month is split and small months are packed instead of every task
         # writing a small file for every month.
         self._dynamic_overwrite(chosen.hint("rebalance", "dtref"), self.curated_name)
+        return sorted(observation.get["months"])
 
     def clear_curated(self, months: Iterable[int]) -> None:
         """Empty the listed curated months that exist."""
