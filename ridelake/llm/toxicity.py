@@ -30,7 +30,7 @@ from ridelake.llm.texts import documents, in_fold
 
 WORD = re.compile(r"[^\W_]+")
 STEM_CHARS = 4
-PRIOR_DOCS = 6.0  # documents that a prior counts as
+PRIOR_DOCS = 10.0  # documents that a prior counts as
 WORD_COST = 1.0  # taken from every word's log-odds
 MODEL_WORDS = 200_000  # words and stems the model holds, those with most evidence first
 CALIBRATION_DOCS = 20_000  # labelled documents that the score curve is fitted on
@@ -75,15 +75,20 @@ def segments(found: list[tuple[int, float]], cost: float) -> list[tuple[int, int
 
 
 def toxic_segments(text: str | None, model: ToxicityModel) -> tuple[list[tuple[int, int, float]], int]:
-    """Maximal segments of a text, and its number of words."""
+    """Maximal segments of a text, and its number of words.
+
+    Repeats are weaker evidence: the k-th time that a word stands in the text it scores a k-th.
+    """
     words = WORD.findall((text or "").lower())
     found = []
+    times: Counter[str] = Counter()
     for position, word in enumerate(words):
         score = model.words.get(word)
         if score is None:
             score = model.stems.get(word[:STEM_CHARS], 0.0)
         if score > 0:
-            found.append((position, score))
+            times[word] += 1
+            found.append((position, score / times[word]))
     return segments(found, WORD_COST), len(words)
 
 
