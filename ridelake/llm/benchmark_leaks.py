@@ -27,7 +27,7 @@ RUN_WORDS = 5
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
 SHARD_CHARS = 20_000_000  # text of benchmark items indexed and sent to the tasks at a time
-COMMON_SHARE = 0.3  # of an item's score that its most common words may carry without being looked up first
+COMMON_SHARE = 0.4  # of an item's score that its most common words may carry without being looked up first
 
 TO_WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -88,6 +88,7 @@ class ItemIndex:
                 else:
                     self.rare[word].append((i, share))
             self.common.append(common)
+        self.rare_words = set(self.rare)
         self.lists = {}
         for word, found in lists.items():
             cut = [found[k : k + BLOCK_ITEMS] for k in range(0, len(found), BLOCK_ITEMS)]
@@ -137,22 +138,19 @@ class ItemIndex:
     def leaks(self, text: str | None) -> list[dict]:
         """Items whose question and answer stand in the text, each with its best passage score."""
         words = leak_words(text)
-        # A passage can only reach the least score for an item with enough of the item's rarer words.
-        sums: dict[tuple[int, int], float] = defaultdict(float)
-        seen = set()
-        for place, word in enumerate(words):
-            if word in self.rare:
-                half = place // self.stride
-                for passage in (half - 1, half):
-                    if (passage, word) not in seen:
-                        seen.add((passage, word))
-                        for item, share in self.rare[word]:
-                            sums[passage, item] += share
-        worth = {passage for (passage, item), total in sums.items() if total + self.common[item] >= LEAST_SCORE - 1e-9}
+        # A passage, two strides long, can only reach the least score for an item with enough of the item's rarer words.
+        worth, before = [], {}
+        for start in range(0, len(words), self.stride):
+            sums: dict[int, float] = {}
+            for word in self.rare_words.intersection(words[start : start + self.stride]):
+                for item, share in self.rare[word]:
+                    sums[item] = sums.get(item, self.common[item]) + share
+            if any(total + before.get(item, 0.0) >= LEAST_SCORE - 1e-9 for item, total in sums.items()):
+                worth += [start - self.stride, start]
+            before = {item: total - self.common[item] for item, total in sums.items()}
         best: dict[int, float] = {}
-        for passage in worth:
-            start = max(0, passage * self.stride)
-            for item, score in self.search(set(words[start : (passage + 2) * self.stride]), LEAST_SCORE):
+        for start in set(worth):
+            for item, score in self.search(set(words[max(0, start) : start + 2 * self.stride]), LEAST_SCORE):
                 best[item] = max(score, best.get(item, 0.0))
         if not best:
             return []
