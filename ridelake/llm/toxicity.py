@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.texts import documents, in_fold
+from ridelake.operators.joins import join_small
 
 WORD = re.compile(r"[^\W_]+")
 STEM_CHARS = 4
 PRIOR_DOCS = 10.0  # documents that a prior counts as
 WORD_COST = 1.0  # taken from every word's log-odds
+TRAINING_DOCS = 100_000  # labelled documents learned from; more are sampled by hash of the id
 MODEL_WORDS = 200_000  # words and stems the model holds, those with most evidence first
 CALIBRATION_DOCS = 20_000  # labelled documents that the score curve is fitted on
 WORDS_AT_ONCE = 200_000  # distinct words that a task counts before passing them on
@@ -151,7 +153,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
         return ToxicityModel()
     base = n_toxic / n_docs
     copies = labelled.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    single = labelled.drop("toxic").join(copies, ["hash", "doc_id"]).select("text", "toxic", "hash")
+    single = join_small(labelled.drop("toxic"), copies, ["hash", "doc_id"]).select("text", "toxic", "hash")
     counts = count_words(single)
     stem = F.substring("word", 1, STEM_CHARS)
     stems = counts.groupBy(stem.alias("stem")).agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
@@ -229,10 +231,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return docs.withColumn("scored", score(F.col(text_col))).select(*kept, "scored.*")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, folds: int = FOLDS, held_out: int = HELD_OUT_FOLD) -> DataFrame:
-    """Training rows (doc_id, text, toxic): labelled documents outside the held-out fold."""
-    marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").where(~in_fold("doc_id", folds, held_out)).join(marks, "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> DataFrame:
+    """Training rows (doc_id, text, toxic): labelled documents outside the held-out fold.
+
+    At most ``most`` documents, picked by hash of their id, so that their
+    labels can be sent to the texts and no text is moved.
+    """
+    marks = (
+        labels.where("doc_id is not null and toxic is not null")
+        .where(~in_fold("doc_id", FOLDS, HELD_OUT_FOLD))
+        .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    )
+    return docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
