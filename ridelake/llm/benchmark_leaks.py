@@ -167,6 +167,14 @@ class ItemIndex:
         return found
 
 
+def _search(index: ItemIndex):
+    @F.pandas_udf("array<struct<item_id long, score double, question_overlap double, answer_overlap double>>")
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([index.leaks(text) for text in texts], dtype=object)
+
+    return search
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with leaks: item_id, score, question_overlap and answer_overlap of each benchmark item found.
 
@@ -178,17 +186,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = 1 + size // SHARD_CHARS
-    kind = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
     found = []
     for shard in range(shards):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard) if shards > 1 else items
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.orderBy("item_id", "text").collect()]))
-
-        @F.pandas_udf(kind)
-        def search(texts: pd.Series, index=index) -> pd.Series:
-            return pd.Series([index.value.leaks(text) for text in texts], dtype=object)
-
-        found.append(search(F.col(text_col)))
+        index = ItemIndex([tuple(r) for r in part.orderBy("item_id", "text").collect()])
+        found.append(_search(index)(F.col(text_col)))
     return docs.withColumn("leaks", found[0] if shards == 1 else F.concat(*found))
 
 

@@ -55,12 +55,11 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     """Columns id, print: one row per row of ``docs``."""
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "print": [fingerprint(t, shingle_words) for t in batch["text"]]})
+    @F.pandas_udf("long")
+    def of_text(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(text, shingle_words) for text in texts], dtype="int64")
 
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return slim.mapInPandas(add, f"id {slim.schema['id'].dataType.simpleString()}, print long")
+    return docs.select(F.col(id_col).alias("id"), of_text(F.col(text_col)).alias("print"))
 
 
 def fuzzy_keys(prints: DataFrame) -> DataFrame:
