@@ -250,7 +250,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(formed, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    def count(kind):
+        return F.size(F.filter(formed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *counts, F.sha2(listed(formed), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans")
+        "doc_id", *map(count, KINDS), F.sha2(listed(formed), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans")
     )
