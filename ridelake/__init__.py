@@ -12,8 +12,17 @@ Sub-packages:
                  report)
 * ``plans``      jobs that write tables: ingest, upsert, curate, fetch
 * ``streaming``  checkpointed streaming versions of the jobs
+
+Functions that run inside Spark tasks are shipped to the executors by value, so
+executors need no install of this package.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from ridelake.config import LakeConfig
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["LakeConfig"]

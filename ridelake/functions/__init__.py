@@ -7,6 +7,7 @@ from ridelake.functions.names import (
     file_name_of,
     file_id_of,
     month_of_file_name,
+    parse_month,
     split_key_prefix,
     url_base_name,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "file_id_of",
     "file_name_of",
     "month_of_file_name",
+    "parse_month",
     "round_half_up",
     "split_key_prefix",
     "truncate_to_int",

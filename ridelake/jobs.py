@@ -10,8 +10,6 @@ about rides are answered straight from the inputs in one Spark plan.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +31,7 @@ from ridelake.sources import LakeSources
 # Month asked about by the month-level questions and load checks.
 REPORT_MONTH = 202305
 # Landings before this instant form the first wave of an upsert.
-SECOND_WAVE_FROM = datetime(2024, 7, 1)
+SECOND_WAVE_FROM = "2024-07-01 00:00:00"
 
 
 def _raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +99,7 @@ def upsert_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     src = LakeSources(spark, data_dir)
     deliveries = src.deliveries()
     lake = Lake.fresh(spark, "upsert")
-    first = F.col("landed_at") < F.lit(SECOND_WAVE_FROM)
+    first = F.col("landed_at") < F.lit(SECOND_WAVE_FROM).cast("timestamp_ntz")
     ingest_landings(lake, deliveries.where(first), src.trip_layouts())
     second = ingest_landings(lake, deliveries.where(~first), src.trip_layouts())
     touched = (

@@ -10,19 +10,6 @@ from pyspark.sql import types as T
 
 from ridelake.schemas import TRIP_SCHEMA
 
-# Columns of the older trip layout and the declared name and type each one
-# takes: (source name, source type, target name, target type).
-LEGACY_MAPPING: list[tuple[str, str, str, str]] = [
-    ("VendorID", "int", "vendorid", "bigint"),
-    ("passenger_count", "int", "passenger_count", "double"),
-    ("RatecodeID", "double", "ratecodeid", "double"),
-    ("PULocationID", "bigint", "pulocationid", "int"),
-    ("DOLocationID", "int", "dolocationid", "int"),
-    ("payment_type", "bigint", "payment_type", "int"),
-    ("Airport_fee", "double", "airport_fee", "double"),
-]
-
-
 def _resolve(df: DataFrame, name: str) -> str | None:
     """The column of ``df`` called ``name``, matched exactly first, then ignoring case."""
     if name in df.columns:
@@ -36,21 +23,6 @@ def _convert(c: Column, target: T.DataType | str) -> Column:
     return c.try_cast(target)
 
 
-def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str, str]]) -> DataFrame:
-    """Select, rename and cast columns by a declarative mapping.
-
-    Each mapping is ``(source, source_type, target, target_type)``; source
-    names match ignoring case.  Only mapped columns are kept, in mapping
-    order.  Narrowing conversions give NULL for values out of range.
-    """
-    cols = []
-    for src, _src_type, dst, dst_type in mappings:
-        found = _resolve(df, src)
-        value = F.col(f"`{found}`") if found else F.lit(None)
-        cols.append(_convert(value, dst_type).alias(dst))
-    return df.select(*cols)
-
-
 def conform_trips(df: DataFrame, keep: Sequence[str] = ("delivery_id",)) -> DataFrame:
     """Trip rows of any layout, as ``keep`` columns then the 19 declared columns.
 

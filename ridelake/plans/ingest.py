@@ -85,7 +85,7 @@ def ingest_landings(
     either trip-row tables keyed by delivery_id (one per physical layout)
     or a row source such as :class:`ridelake.plans.landed.LandedFileRows`.  Landings outside the watched prefix of the
     landing bucket are ignored; those without a month in their file name
-    are quarantined with status 500.  For every file name, the batch's
+    are quarantined with status 500, and so are files that cannot be read.  For every file name, the batch's
     newest landing replaces the table's rows for that name unless the
     table already holds a newer landing of it.  Returns the status rows
     written to the ingest log for this batch.  Re-running a batch gives
@@ -106,7 +106,14 @@ def ingest_landings(
         .select("delivery_id", "bucket", "object_key", "landed_at", "file_name", "dtref")
         .checkpoint(eager=True)
     )
-    accepted = seen.where(F.col("dtref").isNotNull())
+    # A landing whose file cannot be read as trips wins nothing: what the
+    # table holds for its file name stays.
+    if hasattr(source, "unreadable"):
+        seen = join_small(seen, source.unreadable(seen).withColumn("_broken", F.lit(True)), "delivery_id", "left")
+    else:
+        seen = seen.withColumn("_broken", F.lit(None).cast("boolean"))
+    ok = F.col("dtref").isNotNull() & F.col("_broken").isNull()
+    accepted = seen.where(ok)
     order = F.struct(*[F.col(c) for c in LANDING_ORDER])
 
     # What the table already holds for the file names of the batch's months:
@@ -124,7 +131,10 @@ def ingest_landings(
         .select("delivery_id", "dtref", "file_name", "object_key", "landed_at")
         .checkpoint(eager=True)
     )
-    months_before = sorted(set(lake.partition_months(lake.files_name)) & set(batch_months))
+    # The batch that first brought each month, so that a replay of that batch
+    # reports the month as created again.
+    created_by = {r[0]: r[1] for r in state.groupBy("dtref").agg(F.min("created_by")).collect()}
+    months_before = [month for month, first in created_by.items() if first != batch_id]
 
     # One bounded collect gives both the file count and, for a batch of few
     # files, the ids to push down to the trip-row scan.
@@ -142,6 +152,13 @@ def ingest_landings(
             .groupBy("file_name")
             .agg(F.max(F.struct(*[F.col(c) for c in (*LANDING_ORDER, "dtref")])).alias("_s"))
             .select("file_name", *[F.col(f"_s.{c}").alias(c) for c in ("delivery_id", "object_key", "landed_at", "dtref")])
+        )
+        first = spark.createDataFrame(
+            [(month, created_by.get(month, batch_id)) for month in batch_months], "dtref int, created_by string"
+        )
+        merged = (
+            join_small(merged, first, "dtref", small_rows=len(batch_months))
+            .select(*columns[:-1], "created_by", "dtref")
             .checkpoint(eager=True)
         )
         lake._dynamic_overwrite(merged, lake.files_name)
@@ -149,7 +166,6 @@ def ingest_landings(
     had_month = spark.createDataFrame([(m, True) for m in months_before], "dtref int, _had_month boolean")
     first_in_batch = accepted.groupBy("dtref").agg(F.min(order).getField("delivery_id").alias("_first_id"))
     won = winners.select("delivery_id", F.lit(True).alias("_won"))
-    ok = F.col("dtref").isNotNull()
     joined = join_small(seen, won, "delivery_id", "left", small_rows=n_files)
     joined = join_small(joined, had_month, "dtref", "left", small_rows=len(months_before))
     joined = join_small(joined, first_in_batch, "dtref", "left", small_rows=len(batch_months))

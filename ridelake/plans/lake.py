@@ -20,12 +20,12 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.config import DEFAULT, LakeConfig
-from ridelake.functions import file_id_of
-from ridelake.plans.storage import run_folder
+from ridelake.functions import file_id_of, parse_month
+from ridelake.plans.storage import folder_exists, run_folder
 from ridelake.schemas import RAW_COLUMNS, RIDE_COLUMNS, RIDE_NAMES, TRIP_COLUMNS, TRIP_NAMES, ddl_columns
 
 RAW_STORED = TRIP_NAMES + ["src_file", "dtref", "file_id"]
@@ -75,11 +75,17 @@ class Lake:
     # -- tables ---------------------------------------------------------------
 
     def create(self) -> "Lake":
-        """Create both databases and tables if absent."""
+        """Create both databases and tables if the catalog lacks them.
+
+        A catalog that does not outlive its session forgets tables whose files
+        are still there.  So a table that is created over an existing folder
+        gets the partitions found in it.
+        """
         sql = self.spark.sql
         sql(f"CREATE DATABASE IF NOT EXISTS {self.raw_db} LOCATION {_quote(self.root + '/sor')}")
         sql(f"CREATE DATABASE IF NOT EXISTS {self.curated_db} LOCATION {_quote(self.root + '/sot')}")
-        sql(
+        self._create_table(
+            self.raw_name,
             f"""CREATE TABLE IF NOT EXISTS {self.raw_name} (
   {ddl_columns(TRIP_COLUMNS)},
   `src_file` STRING COMMENT 'Name of the landed file the row came from',
@@ -87,47 +93,59 @@ class Lake:
   `file_id` STRING COMMENT 'SHA-256 of src_file, the file partition')
 USING parquet
 PARTITIONED BY (dtref, file_id)
-COMMENT 'Trip rows as landed, conformed to the declared schema'
-LOCATION {_quote(self.root + '/sor/' + self.config.raw_table)}"""
+COMMENT 'Trip rows as landed, conformed to the declared schema'""",
+            self.root + '/sor/' + self.config.raw_table,
         )
-        sql(
+        self._create_table(
+            self.curated_name,
             f"""CREATE TABLE IF NOT EXISTS {self.curated_name} (
   {ddl_columns(RIDE_COLUMNS)})
 USING parquet
 PARTITIONED BY (dtref)
-COMMENT 'Typed and deduplicated rides'
-LOCATION {_quote(self.root + '/sot/' + self.config.curated_table)}"""
+COMMENT 'Typed and deduplicated rides'""",
+            self.root + '/sot/' + self.config.curated_table,
         )
-        sql(
+        self._create_table(
+            self.log_name,
             f"""CREATE TABLE IF NOT EXISTS {self.log_name} (
   delivery_id BIGINT, bucket STRING, object_key STRING, landed_at TIMESTAMP_NTZ,
   file_name STRING, dtref INT, status INT, destination STRING, action STRING,
   current BOOLEAN, batch_id STRING)
 USING parquet
 PARTITIONED BY (batch_id)
-COMMENT 'One status row per landed file handled by ingest'
-LOCATION {_quote(self.log_location)}"""
+COMMENT 'One status row per landed file handled by ingest'""",
+            self.log_location,
         )
-        sql(
+        self._create_table(
+            self.files_name,
             f"""CREATE TABLE IF NOT EXISTS {self.files_name} (
-  file_name STRING, delivery_id BIGINT, object_key STRING, landed_at TIMESTAMP_NTZ, dtref INT)
+  file_name STRING, delivery_id BIGINT, object_key STRING, landed_at TIMESTAMP_NTZ,
+  created_by STRING, dtref INT)
 USING parquet
 PARTITIONED BY (dtref)
-COMMENT 'The landing each file name of the raw table holds'
-LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_files')}"""
+COMMENT 'The landing each file name of the raw table holds'""",
+            self.root + '/sor/' + self.config.raw_table + '_files',
         )
-        sql(
+        self._create_table(
+            self.requests_name,
             f"""CREATE TABLE IF NOT EXISTS {self.requests_name} (
   log_id BIGINT, status INT, missing STRING, src_bucket STRING, src_key STRING,
   src_prefix STRING, src_filename STRING, source_key STRING, dest_db STRING,
   dest_table STRING, partition_col STRING, batch_id STRING)
 USING parquet
 PARTITIONED BY (batch_id)
-COMMENT 'Ingest requests routed from the bus log, one row per request'
-LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_requests')}"""
+COMMENT 'Ingest requests routed from the bus log, one row per request'""",
+            self.root + '/sor/' + self.config.raw_table + '_requests',
         )
         return self
 
+    def _create_table(self, name: str, statement: str, location: str) -> None:
+        if self.spark.catalog.tableExists(name):
+            return
+        self.spark.sql(f"{statement}\nLOCATION {_quote(location)}")
+        if folder_exists(self.spark, location):
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
     def table(self, name: str) -> DataFrame:
         """A table of this lake, with its file listing refreshed.
 
@@ -220,18 +238,12 @@ LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_requests')}"""
         partition present in ``rows`` is overwritten; each listed file with
         no rows is emptied but stays registered, as a file that landed
         empty replaces its earlier rows with none.  All other partitions
-        keep their rows.  Which files had rows is observed during the write
-        itself, so the trip rows are read once.
+        keep their rows.
         """
-        observation = Observation(f"written_files_{uuid.uuid4().hex}")
-        stored = (
-            rows.observe(observation, F.collect_set("src_file").alias("files"))
-            .withColumn("file_id", file_id_of(F.col("src_file")))
-            .select(*RAW_STORED)
-        )
+        stored = rows.withColumn("file_id", file_id_of(F.col("src_file"))).select(*RAW_STORED)
         self._dynamic_overwrite(stored, self.raw_name)
-        written = observation.get["files"]
-        present = self.spark.createDataFrame([(name,) for name in written], "file_name string")
+        # Only the column that names the file is read again.
+        present = rows.select(F.col("src_file").alias("file_name")).distinct()
         empty = files.join(present, "file_name", "left_anti").select("dtref", "file_name").collect()
         nothing = stored.limit(0)
         for month, name in empty:
@@ -242,12 +254,12 @@ LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_requests')}"""
     def write_curated(
         self, rides: DataFrame, months: Iterable[int], mode: str = "overwrite"
     ) -> list[int]:
-        """Write rides of ``months`` into the curated table; returns the months written.
+        """Write rides of ``months`` into the curated table; returns the months.
 
         ``overwrite`` of one month replaces it with exactly the given rides
         (none leaves it empty).  ``overwrite`` of several months replaces
-        each month that has rides and returns which ones had them, so the
-        caller can empty the rest (see :meth:`clear_curated`).  ``append``
+        each month that has rides; the caller empties those without (see
+        :meth:`clear_curated`).  ``append``
         adds the rides to what the months hold, as an unguarded rerun does.
         Other months are never touched.
         """
@@ -263,16 +275,13 @@ LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_requests')}"""
             one = rides.where(F.col("dtref") == F.lit(month))
             self._static_overwrite(one, self.curated_name, f"dtref={month}", RIDE_NAMES[:-1])
             return months
-        observation = Observation(f"written_months_{uuid.uuid4().hex}")
-        chosen = rides.where(F.col("dtref").isin(months)).observe(
-            observation, F.collect_set("dtref").alias("months")
-        )
         # Rebalance by month before writing: each task then writes one or
         # few months, and adaptive execution sizes the tasks, so a big
         # month is split and small months are packed instead of every task
         # writing a small file for every month.
+        chosen = rides.where(F.col("dtref").isin(months))
         self._dynamic_overwrite(chosen.hint("rebalance", "dtref"), self.curated_name)
-        return sorted(observation.get["months"])
+        return months
 
     def clear_curated(self, months: Iterable[int]) -> None:
         """Empty the listed curated months that exist."""
@@ -280,14 +289,3 @@ LOCATION {_quote(self.root + '/sor/' + self.config.raw_table + '_requests')}"""
         nothing = self.spark.createDataFrame([], self.curated().schema)
         for month in sorted({parse_month(m) for m in months} & existing):
             self._static_overwrite(nothing, self.curated_name, f"dtref={month}", RIDE_NAMES[:-1])
-
-
-def parse_month(value: object) -> int:
-    """A partition value as an int month; rejects missing and non-integer values."""
-    if isinstance(value, bool):
-        raise ValueError(f"partition value must be an integer month, got {value!r}")
-    if isinstance(value, int):
-        return value
-    if isinstance(value, str) and value.strip().isdigit() and value.strip().isascii():
-        return int(value.strip())
-    raise ValueError(f"partition value must be an integer month, got {value!r}")

@@ -1,47 +1,19 @@
-"""The lake's questions as Spark SQL over its catalog tables.
-
-Analysts ask these in SQL; the text uses ``{rides}`` for the curated table
-and ``{month}`` for a month.  The month may be given as an integer or as
-its digits in quotes: the comparison coerces the text to the int
-partition column and still prunes partitions.
-"""
+"""The lake's questions, asked of its curated table by name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ridelake.operators import reports
 from ridelake.plans.lake import Lake, parse_month
 
-# Load check: any ten rides of one month.
-PREVIEW_PARTITION = "SELECT * FROM {rides} WHERE dtref = '{month}' LIMIT 10"
-
-# Mean amount per ride, per month.
-AVG_TOTAL_BY_MONTH = """
-SELECT dtref, ROUND(AVG(total_amount), 2) AS media_total_mes
-FROM {rides}
-GROUP BY dtref
-ORDER BY dtref
-"""
-
-# Mean passengers per ride by pickup hour, for one month.
-AVG_PASSENGERS_BY_HOUR = """
-SELECT HOUR(tpep_pickup_datetime) AS pickup_hour,
-       ROUND(AVG(passenger_count), 2) AS avg_passengers
-FROM {rides}
-WHERE dtref = '{month}'
-GROUP BY 1
-ORDER BY 1 NULLS LAST
-"""
-
 QUESTIONS = {
-    "preview_partition": PREVIEW_PARTITION,
-    "avg_total_by_month": AVG_TOTAL_BY_MONTH,
-    "avg_passengers_by_hour": AVG_PASSENGERS_BY_HOUR,
+    "preview_partition": reports.preview_partition,
+    "avg_total_by_month": lambda rides, month: reports.avg_total_by_month(rides),
+    "avg_passengers_by_hour": reports.avg_passengers_by_hour,
 }
 
 
 def ask(lake: Lake, question: str, month: int | str = 202305) -> DataFrame:
-    """Run one of the lake's questions in Spark SQL over its curated table."""
-    sql = QUESTIONS[question].format(rides=lake.curated_name, month=parse_month(month))
-    lake.spark.catalog.refreshTable(lake.curated_name)
-    return lake.spark.sql(sql)
+    """Answer one of the lake's questions; ``month`` matters to those about a month."""
+    return QUESTIONS[question](lake.curated(), parse_month(month))

@@ -30,3 +30,9 @@ def run_folder(spark: SparkSession, name: str) -> tuple[str, str]:
     """A fresh folder under the shared folder and a matching catalog prefix."""
     tag = f"{name}_{uuid.uuid4().hex[:12]}"
     return f"{shared_folder(spark)}/ridelake/{tag}", f"{tag}_"
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever file system its scheme names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)

@@ -12,25 +12,25 @@ from pyspark.sql import types as T
 
 # The 19 declared trip columns, in table order: (name, Spark type, comment).
 TRIP_COLUMNS: list[tuple[str, T.DataType, str]] = [
-    ("vendorid", T.LongType(), "Vendor ID"),
-    ("tpep_pickup_datetime", T.TimestampNTZType(), "Pickup timestamp"),
-    ("tpep_dropoff_datetime", T.TimestampNTZType(), "Dropoff timestamp"),
-    ("passenger_count", T.DoubleType(), "Passengers"),
-    ("trip_distance", T.DoubleType(), "Miles"),
-    ("ratecodeid", T.DoubleType(), "Rate code"),
-    ("store_and_fwd_flag", T.StringType(), "Y/N"),
-    ("pulocationid", T.IntegerType(), "Pickup LocationID"),
-    ("dolocationid", T.IntegerType(), "Dropoff LocationID"),
-    ("payment_type", T.IntegerType(), "Payment type"),
-    ("fare_amount", T.DoubleType(), "Fare amount"),
-    ("extra", T.DoubleType(), "Extras"),
-    ("mta_tax", T.DoubleType(), "MTA tax"),
-    ("tip_amount", T.DoubleType(), "Tip amount"),
-    ("tolls_amount", T.DoubleType(), "Tolls amount"),
-    ("improvement_surcharge", T.DoubleType(), "Improvement surcharge"),
-    ("total_amount", T.DoubleType(), "Total amount"),
-    ("congestion_surcharge", T.DoubleType(), "Congestion surcharge"),
-    ("airport_fee", T.DoubleType(), "Airport fee"),
+    ("vendorid", T.LongType(), "Provider of the trip record: 1, 2, 6 or 7"),
+    ("tpep_pickup_datetime", T.TimestampNTZType(), "Wall-clock start of the trip"),
+    ("tpep_dropoff_datetime", T.TimestampNTZType(), "Wall-clock end of the trip"),
+    ("passenger_count", T.DoubleType(), "Number of riders; null when not reported"),
+    ("trip_distance", T.DoubleType(), "Distance driven, in miles"),
+    ("ratecodeid", T.DoubleType(), "Tariff code; 99 when unknown"),
+    ("store_and_fwd_flag", T.StringType(), "Y if the record was held in the vehicle before it was sent"),
+    ("pulocationid", T.IntegerType(), "Zone of the start, 1 to 265"),
+    ("dolocationid", T.IntegerType(), "Zone of the end, 1 to 265"),
+    ("payment_type", T.IntegerType(), "How it was paid, 0 to 4"),
+    ("fare_amount", T.DoubleType(), "Metered fare in dollars"),
+    ("extra", T.DoubleType(), "Rush-hour and night charges in dollars"),
+    ("mta_tax", T.DoubleType(), "Transit tax in dollars"),
+    ("tip_amount", T.DoubleType(), "Card tip in dollars; cash tips are not recorded"),
+    ("tolls_amount", T.DoubleType(), "Road tolls in dollars"),
+    ("improvement_surcharge", T.DoubleType(), "Flat charge per ride in dollars"),
+    ("total_amount", T.DoubleType(), "All charges in dollars; negative for a refund"),
+    ("congestion_surcharge", T.DoubleType(), "City-centre charge in dollars"),
+    ("airport_fee", T.DoubleType(), "Charge for a start at an airport in dollars"),
 ]
 
 TRIP_SCHEMA = T.StructType(
@@ -50,26 +50,15 @@ RAW_SCHEMA = T.StructType(
 
 # The curated rides: five typed trip columns and the month.
 RIDE_COLUMNS: list[tuple[str, T.DataType, str]] = [
-    ("vendorid", T.LongType(), "Vendor ID"),
-    ("tpep_pickup_datetime", T.TimestampNTZType(), "Pickup timestamp"),
-    ("tpep_dropoff_datetime", T.TimestampNTZType(), "Dropoff timestamp"),
-    ("passenger_count", T.IntegerType(), "Passengers"),
-    ("total_amount", T.DoubleType(), "Total amount"),
+    ("vendorid", T.LongType(), "Provider of the trip record: 1, 2, 6 or 7"),
+    ("tpep_pickup_datetime", T.TimestampNTZType(), "Wall-clock start of the trip"),
+    ("tpep_dropoff_datetime", T.TimestampNTZType(), "Wall-clock end of the trip"),
+    ("passenger_count", T.IntegerType(), "Number of riders; null when not reported"),
+    ("total_amount", T.DoubleType(), "All charges in dollars; negative for a refund"),
     ("dtref", T.IntegerType(), "Month YYYYMM of the landed file"),
 ]
 RIDE_NAMES = [n for n, _, _ in RIDE_COLUMNS]
 
-# A landed file: one row per landing of an object.
-DELIVERY_SCHEMA = T.StructType(
-    [
-        T.StructField("delivery_id", T.LongType()),
-        T.StructField("bucket", T.StringType()),
-        T.StructField("object_key", T.StringType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("size_bytes", T.LongType()),
-    ]
-)
-
 # Fields read from a bus-log body: an object event or a direct ingest request.
 BUS_BODY_SCHEMA = T.StructType(
     [

@@ -39,6 +39,8 @@ def stream_landing_listing(spark: SparkSession, landing_root: str, max_files: in
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
+        # A file may carry the time of its original, however old.
+        .option("maxFileAge", "36500d")
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
