@@ -195,7 +195,7 @@ def context_tree(vocabulary: DataFrame) -> DataFrame:
             ids, zeros, ones, weighted, _ = ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy()).levels[-1]
             yield pd.DataFrame({"id": ids, "zeros": zeros, "ones": ones, "weighted": weighted})
 
-    top = trees.mapInPandas(roots, "id long, zeros double, ones double, weighted double").toPandas().sort_values("id")
+    top = trees.mapInPandas(roots, "id long, zeros double, ones double, weighted double").toArrow().to_pandas().sort_values("id")
     ids = top["id"].to_numpy(dtype=np.int64)
     one, rest = top_levels(ids, *(top[c].to_numpy(dtype=float) for c in ("zeros", "ones", "weighted")))
 
@@ -212,7 +212,7 @@ def context_tree(vocabulary: DataFrame) -> DataFrame:
 def word_costs(vocabulary: DataFrame, tree: DataFrame, most: int = BROADCAST_ENTRIES) -> DataFrame:
     """``vocabulary`` with cost, the log10 probability of each token's bytes."""
     if tree.count() <= most:
-        model = tree.toPandas().sort_values("gram")
+        model = tree.toArrow().to_pandas().sort_values("gram")
         known, cost = model["gram"].to_numpy(), model["cost"].to_numpy()
 
         @F.pandas_udf("double")
@@ -257,7 +257,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     cost = F.when((F.col("cost") < -250) & (F.col("train") == 0), F.col("cost") + math.log10(1 - seen)).otherwise(mixed)
     priced = keep(word_costs(vocabulary, tree).withColumn("base", base).withColumn("cost", cost), "costs")
     frequent = F.col("total") * FREQUENT_WORDS >= n_all
-    known = priced.where(frequent).select("token", "train", "base", "cost").toPandas()
+    known = priced.where(frequent).select("token", "train", "base", "cost").toArrow().to_pandas()
     places = {bytes(t): i for i, t in enumerate(known["token"])}
     values = known[["base", "cost"]].to_numpy(dtype=float), (known["train"] > 0).to_numpy(dtype=np.int64)
     names = ["row", "id", "token", "n_tokens", "n_bytes", "n_known", "base_score", "score"]

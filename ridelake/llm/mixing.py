@@ -59,7 +59,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
             fitted = fitted.join(sums, column).withColumn(f"off_{column}", F.abs(F.col("sum") - goal) / F.greatest(goal, F.lit(1e-12)))
             fitted = fitted.withColumn("weight", F.when(F.col("sum") > 0, F.col("weight") * goal / F.col("sum")).otherwise(0.0)).drop("sum")
             off.append(F.when(goal > 0, F.col(f"off_{column}")))
-        fitted = keep(fitted.withColumn("off", F.coalesce(F.greatest(*off), F.lit(0.0))).drop(*(f"off_{c}" for c in targets)), "cells")
+        fitted = keep(fitted.withColumn("off", F.coalesce(F.array_max(F.array(*off)), F.lit(0.0))).drop(*(f"off_{c}" for c in targets)), "cells")
         if (fitted.agg(F.max("off")).first()[0] or 0.0) <= CLOSE_ENOUGH:
             break
         fitted = fitted.drop("off")

@@ -151,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
             text, metadata = _features(batch)
             yield pd.DataFrame({"id": batch["doc_id"], "quality": batch["quality"], "text": list(text), "metadata": list(metadata)})
 
-    rows = slim.mapInPandas(measure, "id long, quality int, text array<double>, metadata array<double>").toPandas()
+    rows = slim.mapInPandas(measure, "id long, quality int, text array<double>, metadata array<double>").toArrow().to_pandas()
     rows = rows.assign(order=pd.util.hash_array(rows["id"].fillna(-1).to_numpy(dtype=np.int64))).sort_values("order", kind="stable")
     known = rows["quality"].notna().to_numpy()
     if not known.any():

@@ -22,7 +22,7 @@ DICTIONARY = (
     "access|account|admin|api|change|client|code|default|demo|dummy|example|file|image|invalid|key|local|my|name|none|page|"
     "pass|password|placeholder|private|public|sample|secret|server|some|test|text|this|token|user|value|version|your"
 )
-SECRET_WORDS = r"(?i)pass(word|wd|phrase)?\b|pwd|token|secret|api.?key|credential|auth"
+SECRET_WORDS = r"(?i)pass(word|wd|phrase)?\b|pwd|token|secret|key\b|credential|auth"
 HARMLESS_WORDS = r"(?i)\b(commit|sha\d*|md5|hash|checksum|digest|uuid|order|card|invoice|isbn|version|revision)\b"
 PATH_GROUPS = 16
 TREES, TREE_DEPTH, SEED = 30, 6, 7
