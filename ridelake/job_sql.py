@@ -372,6 +372,29 @@ FROM wave2_months m LEFT JOIN stats s USING (dtref)
 """
 
 # Reference SQL by job name.
+CURATED_PARTITION_INVENTORY = _BASE + """
+SELECT dtref, raw_files, raw_rows, rides
+FROM (SELECT dtref, count(DISTINCT src_file) AS raw_files, count(*) AS raw_rows FROM raw GROUP BY dtref)
+JOIN (SELECT dtref, count(*) AS rides FROM rides GROUP BY dtref) USING (dtref)"""
+
+# Rides of the landings before the second wave, and of all.
+_BEFORE = DEDUP_RIDES.replace("FROM deliveries d", "FROM deliveries d WHERE landed_at < TIMESTAMP '2024-07-01 00:00:00'")
+_WAVES = f"WITH before AS ({_BEFORE}), after AS ({DEDUP_RIDES})\n"
+
+RECURATE_KEPT_LAKE = _WAVES + (
+    "SELECT * FROM before WHERE dtref <> 202403 UNION ALL SELECT * FROM after WHERE dtref = 202403"
+)
+
+RIDE_CHANGES = _WAVES + """
+SELECT *, 'added' AS change FROM (SELECT * FROM after EXCEPT SELECT * FROM before)
+UNION ALL
+SELECT *, 'removed' AS change FROM (SELECT * FROM before EXCEPT SELECT * FROM after)"""
+
+MISSED_LANDINGS = _ARRIVAL_RAW + """
+SELECT c.file_name, c.dtref, c.delivery_id, c.object_key, c.landed_at, n.delivery_id AS held_delivery_id
+FROM current_files c LEFT JOIN named_current n USING (file_name)
+WHERE c.delivery_id IS DISTINCT FROM n.delivery_id"""
+
 BY_JOB: dict[str, str] = {
     "assign_partition": ASSIGN_PARTITION,
     "current_deliveries": CURRENT_DELIVERIES,
@@ -401,4 +424,8 @@ BY_JOB: dict[str, str] = {
     "ingest_from_arrivals": INGEST_FROM_ARRIVALS,
     "monthly_totals_from_arrivals": MONTHLY_TOTALS_FROM_ARRIVALS,
     "plan_landing_keys": PLAN_LANDING_KEYS,
+    "curated_partition_inventory": CURATED_PARTITION_INVENTORY,
+    "recurate_kept_lake": RECURATE_KEPT_LAKE,
+    "ride_changes": RIDE_CHANGES,
+    "missed_landings": MISSED_LANDINGS,
 }

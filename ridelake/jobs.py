@@ -18,20 +18,24 @@ from ridelake.operators import reports
 from ridelake.operators.conform import conform_trips
 from ridelake.operators.landing_keys import plan_landing_keys as _plan_landing_keys
 from ridelake.operators.rides import curated_rides, dedup_rides as _dedup, project_rides as _project
+from ridelake.operators.rides import ride_changes as _ride_changes
 from ridelake.operators.routing import match_arrival_events as _match
 from ridelake.operators.routing import route_arrivals as _route
 from ridelake.operators.routing import route_partition_events as _route_partitions
 from ridelake.plans import curate
-from ridelake.plans.arrivals import ingest_from_arrivals as _ingest_from_arrivals
+from ridelake.plans.arrivals import ingest_from_arrivals as _ingest_from_arrivals, missed_landings as _missed
 from ridelake.plans.fetch import fetch_to_landing as _fetch
 from ridelake.plans.ingest import ingest_landings, ingest_raw as _ingest_raw, raw_rows
 from ridelake.plans.lake import Lake
+from ridelake.plans.storage import run_folder
 from ridelake.sources import LakeSources
 
 # Month asked about by the month-level questions and load checks.
 REPORT_MONTH = 202305
 # Landings before this instant form the first wave of an upsert.
 SECOND_WAVE_FROM = "2024-07-01 00:00:00"
+# Month curated again after the second wave of a kept lake.
+RECURATED_MONTH = 202403
 
 
 def _raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +122,21 @@ def upsert_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recurate_kept_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and curate a first wave; reopen the stored lake, merge the second wave, curate one month again."""
+    root, namespace = run_folder(spark, "kept_lake")
+    first = F.col("landed_at") < F.lit(SECOND_WAVE_FROM).cast("timestamp_ntz")
+    src = LakeSources(spark, data_dir)
+    lake = Lake(spark, root, namespace).create()
+    ingest_landings(lake, src.deliveries().where(first), src.trip_layouts())
+    curate.curate_all_months(lake)
+    # Another namespace: nothing the first lake left in the catalog is known to the second.
+    again = Lake(spark, root, f"{namespace}again_").create()
+    ingest_landings(again, src.deliveries().where(~first), src.trip_layouts())
+    curate.curate_partition(again, RECURATED_MONTH)
+    return Lake(spark, root, f"{namespace}read_").create().curated()
+
+
 # -- rides ----------------------------------------------------------------------
 
 
@@ -184,6 +203,33 @@ def preview_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.preview_partition(_rides(spark, data_dir), REPORT_MONTH, 10)
 
 
+def curated_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per month after a backfill, beside the raw files and rows they came from."""
+    lake = _loaded_lake(spark, data_dir, "curated_inventory")
+    curate.curate_all_months(lake)
+    return reports.curated_partition_inventory(lake.raw(), lake.curated())
+
+
+def ride_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that the second wave of landings added or removed."""
+    src = LakeSources(spark, data_dir)
+    deliveries = src.deliveries()
+    first = deliveries.where(F.col("landed_at") < F.lit(SECOND_WAVE_FROM).cast("timestamp_ntz"))
+    before = landing.current_deliveries(first).withColumn("before", F.lit(True))
+    after = landing.current_deliveries(deliveries).withColumn("after", F.lit(True))
+    files = before.join(after.select("delivery_id", "after"), "delivery_id", "full").select(
+        "delivery_id", F.coalesce("before", F.lit(False)).alias("before"), F.coalesce("after", F.lit(False)).alias("after")
+    )
+    chosen = landing.with_partition(deliveries).join(files, "delivery_id")
+    parts = [
+        raw_rows(src.trip_layouts(), chosen.where((F.col("before") == b) & (F.col("after") == a))).withColumns(
+            {"before": F.lit(b), "after": F.lit(a)}
+        )
+        for b, a in ((True, True), (True, False), (False, True))
+    ]
+    return _ride_changes(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+
+
 def reconcile_raw_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows against curated rides per month."""
     return reports.reconcile_raw_curated(_project(_raw_inputs(spark, data_dir)))
@@ -217,6 +263,12 @@ def route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _route(LakeSources(spark, data_dir).arrival_log())
 
 
+def missed_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that the event-driven flow never ingested, or holds another landing of."""
+    src = LakeSources(spark, data_dir)
+    return _missed(src.arrival_log(), src.deliveries())
+
+
 def ingest_from_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest only the files routed bus-log requests name; read the raw table back."""
     src = LakeSources(spark, data_dir)

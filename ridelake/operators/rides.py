@@ -9,8 +9,8 @@ from ridelake.functions import truncate_to_int
 from ridelake.schemas import RIDE_NAMES
 
 
-def project_rides(raw: DataFrame) -> DataFrame:
-    """The curated columns of each raw row, in curated order; no row dropped.
+def project_rides(raw: DataFrame, *kept: str) -> DataFrame:
+    """The curated columns of each raw row, then those in ``kept``; no row dropped.
 
     vendorid becomes bigint; passenger_count goes from double to int by
     truncation toward zero, with NaN as 0 and saturation at the int bounds.
@@ -24,6 +24,7 @@ def project_rides(raw: DataFrame) -> DataFrame:
         truncate_to_int(F.col("passenger_count")).alias("passenger_count"),
         F.col("total_amount"),
         F.col("dtref"),
+        *kept,
     )
 
 
@@ -41,3 +42,15 @@ def dedup_rides(projected: DataFrame) -> DataFrame:
 def curated_rides(raw: DataFrame) -> DataFrame:
     """Raw rows to curated rides: ``dedup_rides(project_rides(raw))``."""
     return dedup_rides(project_rides(raw))
+
+
+def ride_changes(rows: DataFrame) -> DataFrame:
+    """Rides that only the earlier or only the later of two states of the raw table holds.
+
+    ``rows`` are raw rows of both states with booleans ``before`` and ``after``.
+    A ride is gone only when no row of its month gives it any more.
+    """
+    flags = [F.max(F.col(c)).alias(c) for c in ("before", "after")]
+    states = project_rides(rows, "before", "after").groupBy(*RIDE_NAMES).agg(*flags)
+    change = F.when(F.col("after"), F.lit("added")).otherwise(F.lit("removed"))
+    return states.where(F.col("before") != F.col("after")).select(*RIDE_NAMES, change.alias("change"))
