@@ -2,10 +2,12 @@
 
     python -m ridelake run avg_total_by_month /data/inputs
     python -m ridelake run ingest_raw /data/inputs --output s3a://b/out/raw
+    python -m ridelake curate s3a://b/lake 202305 202306
     spark-submit --py-files ridelake.zip ridelake/__main__.py stream /data/landing s3a://b/lake
 
 ``run`` executes one job of :mod:`ridelake.jobs` over an input folder and
-shows the result or writes it as Parquet.  ``stream`` ingests files as they
+shows the result or writes it as Parquet.  ``curate`` opens a stored lake and
+curates the given months again.  ``stream`` ingests files as they
 land under a landing folder and re-curates every month they change, until
 stopped; checkpoints live under the lake root.
 """
@@ -18,6 +20,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from ridelake import jobs
+from ridelake.functions import parse_month
 
 
 def job_names() -> list[str]:
@@ -35,6 +38,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job", choices=job_names())
     run.add_argument("input_folder")
     run.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    again = sub.add_parser("curate", help="curate months of a stored lake again")
+    again.add_argument("lake_root")
+    again.add_argument("months", nargs="+", type=parse_month, metavar="YYYYMM")
     stream = sub.add_parser("stream", help="ingest a landing folder and re-curate changed months")
     stream.add_argument("landing_root")
     stream.add_argument("lake_root")
@@ -49,11 +55,15 @@ def main(argv: list[str] | None = None) -> None:
             result.show(50, truncate=False)
         return
 
+    from ridelake.plans.curate import curate_months
     from ridelake.plans.lake import Lake
     from ridelake.streaming import start_curate_stream, start_landing_stream
     from ridelake.streaming.streams import ingest_log_changes
 
     lake = Lake(spark, args.lake_root).create()
+    if args.command == "curate":
+        curate_months(lake, args.months)
+        return
     start_landing_stream(spark, args.landing_root, lake, f"{lake.root}/_checkpoints/landing")
     start_curate_stream(ingest_log_changes(lake, spark), lake, f"{lake.root}/_checkpoints/curate")
     spark.streams.awaitAnyTermination()
