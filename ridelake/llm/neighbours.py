@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.texts import keep
 
-NEIGHBOURS = 24  # kept for each node of the graph
-SHOWN = 14  # neighbours, and as many reverse neighbours, that a node shows to each other in a round
+NEIGHBOURS = 32  # kept for each node of the graph
+SHOWN = 20  # neighbours, and as many reverse neighbours, that a node shows to each other in a round
 ROUNDS = 4
 PIVOTS = 4_096  # most random vectors that the first guess gathers the others around
-GATHERED = 3  # pivots that each vector joins
-LEAF = 256  # vectors compared with each other in the first guess
-EXPANDED, BEAM, STEPS = 16, 64, 3  # nodes that a query expands in a step, nodes it keeps, and steps
+GATHERED = 10  # pivots that each vector joins
+LEAF = 640  # most vectors compared with each other in the first guess, on average
+GUESSED = 12  # neighbours that a vector takes from each of its pivots
+EXPANDED, BEAM, STEPS = 32, 128, 5  # nodes that a query expands in a step, nodes it keeps, and steps
+ENTRIES = 24  # pivots that a query starts from, besides its own node
 ROWS_AT_ONCE = 50_000
 EVERY = 20  # queries are the rows with an id divisible by this
 FOUND = 20
@@ -57,8 +59,8 @@ def runs(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFra
         yield cut(rows, len(rows))
 
 
-def introduce(grouped: DataFrame, key: str) -> DataFrame:
-    """Compare all nodes of each group: columns node, other, score, for pairs that beat the node's worst neighbour.
+def introduce(grouped: DataFrame, key: str, most: int = NEIGHBOURS) -> DataFrame:
+    """Compare all nodes of each group: columns node, other, score, for the ``most`` best that beat the node's worst neighbour.
 
     ``grouped`` has the key, node, vector (float16 bytes) and worst; groups are small.
     """
@@ -78,8 +80,8 @@ def introduce(grouped: DataFrame, key: str) -> DataFrame:
                     score = seen @ seen.transpose(0, 2, 1)
                     score[~(there[:, :, None] & there[:, None, :])] = -np.inf
                     score[nodes[place][:, :, None] == nodes[place][:, None, :]] = -np.inf
-                    if width > NEIGHBOURS:
-                        least = np.partition(score, width - NEIGHBOURS, axis=2)[:, :, width - NEIGHBOURS, None]
+                    if width > most:
+                        least = np.partition(score, width - most, axis=2)[:, :, width - most, None]
                         score[score < least] = -np.inf
                     g, i, j = np.nonzero(score > np.where(there, worst[place], np.inf)[:, :, None])
                     yield pd.DataFrame({"node": nodes[place[g, i]], "other": nodes[place[g, j]], "score": score[g, i, j]})
@@ -94,10 +96,15 @@ def nearest(pairs: DataFrame, most: int = NEIGHBOURS) -> DataFrame:
     return met.groupBy("node").agg(near.alias("near"))
 
 
-def first_guess(nodes: DataFrame, count: int) -> DataFrame:
+def pick_pivots(nodes: DataFrame) -> dict[int, bytes]:
+    """Random nodes and their vectors: one in 64, at most ``PIVOTS``."""
+    most = min(PIVOTS, 1 + nodes.count() // 64)
+    return {r["node"]: bytes(r["vector"]) for r in nodes.orderBy(F.xxhash64("node")).limit(most).collect()}
+
+
+def first_guess(nodes: DataFrame, picked: dict[int, bytes]) -> DataFrame:
     """A rough graph: vectors that share one of their nearest pivots are compared."""
-    picked = nodes.orderBy(F.xxhash64("node")).limit(min(PIVOTS, 1 + count // 64)).select("vector").collect()
-    pivots = np.array([np.frombuffer(r[0], np.float16) for r in picked], dtype=np.float32)
+    pivots = np.array([np.frombuffer(v, np.float16) for v in picked.values()], dtype=np.float32)
 
     @F.pandas_udf("array<int>")
     def gather(vectors: pd.Series) -> pd.Series:
@@ -112,12 +119,12 @@ def first_guess(nodes: DataFrame, count: int) -> DataFrame:
     leaves = joined.join(F.broadcast(sizes), "pivot").select(
         (F.col("pivot") * F.lit(1 << 32) + part).alias("leaf"), "node", "vector", F.lit(-np.inf).cast("float").alias("worst")
     )
-    return nearest(introduce(leaves, "leaf"))
+    return nearest(introduce(leaves, "leaf", GUESSED))
 
 
-def neighbour_graph(nodes: DataFrame) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, pivots: dict[int, bytes]) -> DataFrame:
     """The neighbour graph of ``nodes`` (columns node, vector) by NN-descent."""
-    graph = keep(first_guess(nodes, nodes.count()), "graph")
+    graph = keep(first_guess(nodes, pivots), "graph")
     for step in range(ROUNDS):
         edges = graph.select("node", F.explode("near").alias("n")).select("node", "n.other", "n.score")
         drawn = F.xxhash64("node", "other", F.lit(step))
@@ -141,13 +148,25 @@ def _product(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame) -> DataFrame:
+def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, pivots: dict[int, bytes]) -> DataFrame:
     """Greedy graph search: columns query, node, score of the nearest nodes reached by each query.
 
-    ``vectors`` has node and values (doubles); ``queries`` are nodes (column node).
+    ``vectors`` has node and values (doubles); ``queries`` are nodes (column
+    node).  A query starts from its own node and from its best pivots.
     """
     asked = vectors.join(queries, "node").select(F.col("node").alias("query"), F.col("values").alias("wanted"))
-    reached = asked.select("query", F.col("query").alias("node"), _product("wanted", "wanted").alias("score"), F.lit(False).alias("done"))
+    nodes = np.fromiter(pivots, np.int64, len(pivots))
+    ahead = np.array([np.frombuffer(v, np.float16)[:-1] for v in pivots.values()], dtype=np.float32)
+
+    @F.pandas_udf("array<long>")
+    def entries(wanted: pd.Series) -> pd.Series:
+        if not len(wanted):
+            return pd.Series([], dtype=object)
+        score = np.stack(wanted.to_numpy()).astype(np.float32) @ ahead.T
+        return pd.Series(list(nodes[np.argsort(-score, axis=1)[:, :ENTRIES]]), dtype=object)
+
+    starts = asked.select("query", "wanted", F.explode(F.array_distinct(F.array_append(entries("wanted"), F.col("query")))).alias("node"))
+    reached = keep(starts.join(vectors, "node").select("query", "node", _product("wanted", "values").alias("score"), F.lit(False).alias("done")), "reached")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     for step in range(STEPS + 1):
         fresh = reached.where(~F.col("done")).withColumn("place", F.row_number().over(best)).where(F.col("place") <= EXPANDED)
@@ -193,9 +212,10 @@ def nearest_neighbours(
         return pd.Series([row.tobytes() for row in np.hstack([x, height]).astype(np.float16)], dtype=object)
 
     nodes = keep(nodes.select("node", "values", on_sphere("values").alias("vector")), "nodes")
-    graph = neighbour_graph(nodes.select("node", "vector"))
+    pivots = pick_pivots(nodes.select("node", "vector"))
+    graph = neighbour_graph(nodes.select("node", "vector"), pivots)
     asked = members.join(queries.select(F.col(id_col).cast("long").alias("id")).distinct(), "id").select(F.col("id").alias("query_id"), F.col("node").alias("query"))
-    reached = search(graph, nodes.select("node", "values"), asked.select(F.col("query").alias("node")).distinct())
+    reached = search(graph, nodes.select("node", "values"), asked.select(F.col("query").alias("node")).distinct(), pivots)
     first = members.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("id"))).where(F.col("place") <= k + 1)
     found = asked.join(reached, "query").join(first, "node").where("id <> query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
