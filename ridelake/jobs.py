@@ -25,7 +25,7 @@ from ridelake.operators.routing import route_partition_events as _route_partitio
 from ridelake.plans import curate
 from ridelake.plans.arrivals import ingest_from_arrivals as _ingest_from_arrivals, missed_landings as _missed
 from ridelake.plans.fetch import fetch_to_landing as _fetch
-from ridelake.plans.ingest import ingest_landings, ingest_raw as _ingest_raw, raw_rows
+from ridelake.plans.ingest import ID_FILTER_MAX, ingest_landings, ingest_raw as _ingest_raw, raw_rows
 from ridelake.plans.lake import Lake
 from ridelake.plans.storage import run_folder
 from ridelake.sources import LakeSources
@@ -38,15 +38,23 @@ SECOND_WAVE_FROM = "2024-07-01 00:00:00"
 RECURATED_MONTH = 202403
 
 
-def _raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the raw table holds, computed from the inputs without writing."""
+def _raw_inputs(spark: SparkSession, data_dir: str, month: int | None = None) -> DataFrame:
+    """What the raw table holds, of one month or all, computed from the inputs without writing.
+
+    The landings of one month are few: their ids go to the trip-row scan, which
+    then skips the row groups of all other months.
+    """
     src = LakeSources(spark, data_dir)
     current = landing.current_deliveries(src.deliveries())
-    return raw_rows(src.trip_layouts(), current, n_files=current.count())
+    if month is None:
+        return raw_rows(src.trip_layouts(), current)
+    current = current.where(F.col("dtref") == month)
+    ids = [r[0] for r in current.select("delivery_id").limit(ID_FILTER_MAX + 1).collect()]
+    return raw_rows(src.trip_layouts(), current, ids if len(ids) <= ID_FILTER_MAX else None)
 
 
-def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated_rides(_raw_inputs(spark, data_dir))
+def _rides(spark: SparkSession, data_dir: str, month: int | None = None) -> DataFrame:
+    return curated_rides(_raw_inputs(spark, data_dir, month))
 
 
 def _loaded_lake(spark: SparkSession, data_dir: str, name: str) -> Lake:
@@ -190,7 +198,7 @@ def avg_total_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_passengers_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean passengers per ride by pickup hour, for the report month."""
-    return reports.avg_passengers_by_hour(_rides(spark, data_dir), REPORT_MONTH)
+    return reports.avg_passengers_by_hour(_rides(spark, data_dir, REPORT_MONTH), REPORT_MONTH)
 
 
 def avg_passengers_by_month_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +208,7 @@ def avg_passengers_by_month_hour(spark: SparkSession, data_dir: str) -> DataFram
 
 def preview_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten curated rides of the report month, as a load check."""
-    return reports.preview_partition(_rides(spark, data_dir), REPORT_MONTH, 10)
+    return reports.preview_partition(_rides(spark, data_dir, REPORT_MONTH), REPORT_MONTH, 10)
 
 
 def curated_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,5 @@ def join_small(
         fits = rows <= max_rows and size <= max_bytes
     else:
         fits = small_rows <= max_rows
-    if fits:
-        small = F.broadcast(small)
-    return large.join(small, on, how)
+    # Spark's own estimate knows nothing of long strings, so the choice is explicit both ways.
+    return large.join(F.broadcast(small) if fits else small.hint("merge"), on, how)

@@ -35,7 +35,6 @@ def raw_rows(
     layouts: Sequence[DataFrame],
     files: DataFrame,
     delivery_ids: Sequence[int] | None = None,
-    n_files: int | None = None,
 ) -> DataFrame:
     """Trip rows of the chosen landings, conformed, with dtref and src_file.
 
@@ -46,14 +45,12 @@ def raw_rows(
     trip rows are filtered where they are read and never shuffled.
     """
     chosen = files.select("delivery_id", "dtref", F.col("file_name").alias("src_file"))
-    if n_files is None:
-        n_files = chosen.count()
     parts = []
     for layout in layouts:
         rows = conform_trips(layout)
         if delivery_ids is not None:
             rows = rows.where(F.col("delivery_id").isin(list(delivery_ids)))
-        joined = join_small(rows, chosen, "delivery_id", "inner", small_rows=n_files)
+        joined = join_small(rows, chosen, "delivery_id")
         parts.append(joined.select(*RAW_COLUMNS))
     out = parts[0]
     for part in parts[1:]:
@@ -68,7 +65,7 @@ class TableRows:
         self.layouts = list(layouts)
 
     def rows(self, files: DataFrame, ids: Sequence[int] | None, n_files: int) -> DataFrame:
-        return raw_rows(self.layouts, files, ids, n_files)
+        return raw_rows(self.layouts, files, ids)
 
 
 def ingest_landings(

@@ -3,7 +3,7 @@
 from ridelake import jobs
 from ridelake.operators.reports import avg_passengers_by_hour
 from ridelake.plans.curate import curate_all_months
-from ridelake.plans.ingest import ingest_raw
+from ridelake.plans.ingest import ingest_raw, raw_rows
 from ridelake.plans.lake import Lake
 from ridelake.sources import LakeSources
 from tests.conftest import data_root
@@ -49,3 +49,16 @@ def test_curated_questions_prune_partitions(spark):
     curate_all_months(lake)
     plan = _plan(avg_passengers_by_hour(lake.curated(), 202305))
     assert "PartitionFilters: [isnotnull(dtref" in plan and "= 202305)" in plan
+
+
+def test_questions_about_a_month_skip_other_months_rows(spark):
+    for job in (jobs.avg_passengers_by_hour, jobs.preview_partition):
+        scans = [line for line in _plan(job(spark, _folder())).splitlines() if "trip_rows" in line and "PushedFilters" in line]
+        assert scans and all("In(delivery_id" in s or "EqualTo(delivery_id" in s for s in scans)
+
+
+def test_long_file_names_are_joined_by_shuffle(spark):
+    # 60 names of two million characters each are few rows, but too much to broadcast.
+    files = spark.range(60).selectExpr("id AS delivery_id", "202305 AS dtref", "concat(id, repeat('x', 2000000)) AS file_name")
+    layout = LakeSources(spark, _folder()).trip_rows()
+    assert "BroadcastHashJoin" not in _plan(raw_rows([layout], files))
