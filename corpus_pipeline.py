@@ -55,8 +55,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sample with more even shares of source, language and topic."""
-    return mixing.mix(docs, mixing.document_groupings())
+    """A sample with more even shares of source, language and topic, where each document counts ``copies`` times."""
+    return mixing.mix(docs, mixing.document_groupings(), repeat=True)
 
 
 STAGES = [

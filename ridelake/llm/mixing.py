@@ -2,9 +2,11 @@
 
 Iterative proportional fitting (raking) scales the tokens of each combination
 of source, language and topic until their sums match a target for every source,
-every language and every topic.  Documents are then sampled with probabilities
-in proportion to their combination's scale, so that the sample has the wanted
-size and, as far as no probability must exceed 1, the wanted shares.
+every language and every topic.  Documents are then sampled at rates in
+proportion to their combination's scale, so that the sample has the wanted size
+and the wanted shares.  A rate above 1 means that the sample holds a document
+several times; a sample without repeats meets the targets only as far as no rate
+must exceed 1.
 """
 
 from __future__ import annotations
@@ -87,14 +89,27 @@ def probabilities(cells: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame
     return cells.withColumn("probability", chance)
 
 
+def rates(cells: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame:
+    """``cells`` with rate: how often, on average, a sample of ``keep_share`` of the tokens holds each document."""
+    sums = cells.where("tokens > 0").agg(F.sum("tokens"), F.sum("weight")).first()
+    scale = keep_share * (sums[0] or 0) / (sums[1] or 1.0)
+    return cells.withColumn("rate", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens") * scale).otherwise(keep_share))
+
+
 def mix(
     docs: DataFrame,
     groupings: dict[str, Column],
     targets: dict[str, DataFrame] | None = None,
     text_col: str = "text",
     keep_share: float = KEEP_SHARE,
+    repeat: bool = False,
 ) -> DataFrame:
-    """A sample of ``docs`` whose tokens meet target shares, with tokens and probability.
+    """A sample of ``docs`` whose tokens meet target shares, with tokens, probability and copies.
+
+    Each row of the sample counts ``copies`` times.  With ``repeat`` documents of
+    groups that are too small for their target count more than once, and all
+    targets are met; without it copies is 1 and such groups stay below theirs.
+    ``write_out`` turns copies into rows.
 
     ``groupings`` names the groupings and gives each one's value per document;
     a missing value is a group of its own.  Without ``targets`` the current
@@ -102,9 +117,9 @@ def mix(
     space; documents without one are kept with probability ``keep_share``.  The
     choice depends on a document's content alone, so repeated rows stay or go
     together and a second run picks the same documents.  Columns of ``docs``
-    named tokens or probability are replaced.
+    named tokens, probability or copies are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("tokens", "probability")]
+    kept = [c for c in docs.columns if c not in ("tokens", "probability", "copies")]
     values = {name: F.coalesce(value.cast("string"), F.lit(NO_VALUE)) for name, value in groupings.items()}
     tokens = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"\S+")), F.lit(0)).cast("long")
     rows = docs.select(
@@ -113,10 +128,17 @@ def mix(
     names = list(groupings)
     cells = keep(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "cells")
     targets = targets or {name: even_targets(cells, name) for name in names}
-    chances = probabilities(rake(cells, targets), keep_share).select(*names, "probability")
+    raked = rake(cells, targets)
+    chances = rates(raked, keep_share) if repeat else probabilities(raked, keep_share).withColumnRenamed("probability", "rate")
     drawn = F.pmod(F.xxhash64("row"), F.lit(1 << 40)) / float(1 << 40)
-    sample = join_small(rows, chances, names).where(drawn < F.col("probability"))
-    return sample.select("row.*", "tokens", "probability")
+    copies = F.floor("rate") + (drawn < F.col("rate") - F.floor("rate")).cast("long")
+    sample = join_small(rows, chances.select(*names, "rate"), names).withColumn("copies", copies).where("copies > 0")
+    return sample.select("row.*", "tokens", F.least(F.lit(1.0), "rate").alias("probability"), "copies")
+
+
+def write_out(sample: DataFrame) -> DataFrame:
+    """``sample`` with each row as often as its copies say, without that column."""
+    return sample.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copy", "copies")
 
 
 def document_groupings() -> dict[str, Column]:
@@ -124,5 +146,6 @@ def document_groupings() -> dict[str, Column]:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents sampled to more even shares of source, language and topic."""
-    return mix(documents(spark, folder), document_groupings()).select("doc_id", "source", "lang", "tokens", "probability")
+    """Documents sampled to more even shares of source, language and topic; those of small groups repeat."""
+    sample = mix(documents(spark, folder), document_groupings(), repeat=True)
+    return write_out(sample.select("doc_id", "source", "lang", "tokens", "probability", "copies"))

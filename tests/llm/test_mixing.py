@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ridelake.llm.mixing import mix, probabilities, rake
+from ridelake.llm.mixing import mix, probabilities, rake, write_out
 
 
 def test_weights_meet_every_target(spark):
@@ -28,6 +28,20 @@ def test_sample_meets_the_targets(spark):
     assert abs(rows["small"] - 1_800) < 100 and abs(rows["large"] - 4_200) < 250
 
 
+def test_small_groups_repeat_until_every_target_is_met(spark):
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("one two three "), "id").alias("text"),
+        F.when(F.col("id") % 20 == 0, "small").otherwise("large").alias("source"), F.when(F.col("id") % 3 == 0, "de").otherwise("en").alias("lang"),
+    )
+    targets = {
+        "by_source": spark.createDataFrame([("small", 0.3), ("large", 0.7)], "by_source string, target double"),
+        "by_lang": spark.createDataFrame([("de", 0.5), ("en", 0.5)], "by_lang string, target double"),
+    }
+    rows = write_out(mix(docs, {"by_source": F.col("source"), "by_lang": F.col("lang")}, targets, keep_share=0.8, repeat=True))
+    n, small, german = rows.agg(F.count(F.lit(1)), F.count(F.when(F.col("source") == "small", 1)), F.count(F.when(F.col("lang") == "de", 1))).first()
+    assert abs(n - 16_000) < 400 and abs(small / n - 0.3) < 0.02 and abs(german / n - 0.5) < 0.02
+
+
 def test_odd_documents(odd_documents, no_documents):
     groupings = {"by_source": F.col("source"), "by_lang": F.col("lang")}
     rows = mix(odd_documents, groupings, keep_share=1.0).collect()
