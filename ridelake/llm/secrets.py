@@ -1,7 +1,8 @@
 """Secrets left in texts: candidates by shape, false positives removed by a random forest.
 
-A candidate is a word with a run of at least twelve letters, digits and signs,
-one of them a digit.  The forest judges it by its length, how often the kind of
+A candidate is a run of at least twelve letters, digits and signs, one of them a
+digit, or whatever is assigned to a name such as password, however short.  A word
+can hold many, as addresses and JSON without spaces do.  The forest judges it by its length, how often the kind of
 character changes, how much of it dictionary words cover, where the document
 comes from, and the words around it.  It is trained on labelled findings.
 """
@@ -16,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_CHARS = 12
-VALUE = r"[A-Za-z0-9+/_-]*[0-9][A-Za-z0-9+/_-]*={0,2}"
+RUN = "A-Za-z0-9+/_-"
+LONG_RUN = rf"(?<![{RUN}])(?=[{RUN}]{{{LEAST_CHARS}}})(?=[A-Za-z+/_-]*+[0-9])"
+# A name whose value is a secret, with a number and the quote that may close it.
+NAMED = r"(?i:password|passwd|passphrase|\bpass|pwd|secret|token|credentials?|auth|(?:api|access|private|secret|client)[_-]?key)(?:[_-]?[A-Za-z]?[0-9]{1,3})?\\?[\"']?"
+GIVEN = "\x01"  # stands before a word for a name in the words before it, and once more for its sign
+# The next candidate of a word with all that precedes it: an assigned value (group 1) or a long run (group 2).
+PIECE = (
+    rf"(?s)\G.*?(?:(?=[:={GIVEN}])(?<=^{GIVEN}|{NAMED})[:={GIVEN}]+\\?[\"']?([^\s\"'`&,;<>]*[^\s\"'`&,;<>.\\])"
+    rf"|{LONG_RUN}([{RUN}]++(?:={{1,2}}(?![=\"'{RUN}]))?))"
+)
 # Words that placeholders and names are made of, and words that stand by secrets and by harmless numbers.
 DICTIONARY = (
     "access|account|admin|api|change|client|code|default|demo|dummy|example|file|image|invalid|key|local|my|name|none|page|"
@@ -31,22 +41,47 @@ SECRET_FROM = 0.5
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Every candidate of every text: id, path, place (its word, from 0), value, and the words before and after."""
+    """Every candidate of every text: id, path, place (its word, from 0), value, and the words before and after.
+
+    For a candidate inside a word, these are the parts of the word next to it.
+    """
     words = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\s+")
     split = docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), words.alias("words"))
 
+    def word(place: Column, step: int = 0) -> Column:
+        return F.coalesce(F.get("words", place + step), F.lit(""))
+
+    def assigns(text: Column) -> Column:
+        return text.endswith(":") | text.endswith("=")
+
+    def given(place: Column) -> Column:
+        """What stands for a name in the words before: nothing, the name, or the name and its sign."""
+        last, here = word(place, -1), word(place)
+        named = F.right(F.concat(word(place, -2), last), F.lit(40)).rlike(rf"{NAMED}[:=]+$")
+        opened = (here.startswith("=") | here.startswith(":")) & F.right(last, F.lit(40)).rlike(f"{NAMED}$")
+        return F.when(assigns(last) & named, GIVEN * 2).when(opened, GIVEN).otherwise("")
+
     def shaped(place: Column) -> Column:
-        word = F.get("words", place)
-        return (F.length(word) >= LEAST_CHARS) & word.rlike(rf"(?=[A-Za-z0-9+/_-]{{{LEAST_CHARS}}})[A-Za-z+/_-]*+[0-9]")
+        here = word(place)
+        inside = (here.contains("=") | here.contains(":")) & here.rlike(f"{NAMED}[:=]")
+        return ((F.length(here) >= LEAST_CHARS) & here.rlike(LONG_RUN)) | inside | (given(place) != "")
 
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), shaped)
     found = split.select("id", "path", "words", F.explode(places).alias("place"))
-    word = F.get("words", F.col("place"))
-    value = F.regexp_extract(word, rf"(?=[A-Za-z0-9+/_-]{{{LEAST_CHARS}}}){VALUE}", 0)
-    near = F.concat_ws(" ", F.get("words", F.col("place") - 2), F.get("words", F.col("place") - 1), F.expr("left(get(words, place), instr(get(words, place), '='))"))
+    place = F.col("place")
+    found = found.select(
+        "id", "path", "place", F.concat_ws(" ", word(place, -2), word(place, -1)).alias("earlier"), word(place, 1).alias("later"),
+        F.concat(given(place), word(place)).alias("word"),
+    )
+    pieces = [F.regexp_extract_all("word", F.lit(PIECE), F.lit(group)).alias(name) for group, name in enumerate(("whole", "assigned", "run"))]
+    found = found.select("id", "path", "place", "earlier", "later", *pieces).withColumn("pieces", F.size("whole"))
+    found = found.select("id", "path", "place", "earlier", "later", "pieces", F.posexplode(F.arrays_zip("whole", "assigned", "run")).alias("piece", "part"))
+    value = F.concat("part.assigned", "part.run")
+    inside = F.translate(F.left("part.whole", F.length("part.whole") - F.length(value)), GIVEN, "")
     return found.select(
-        F.col("id").alias(id_col), "path", "place", value.alias("value"), near.alias("before"),
-        F.coalesce(F.get("words", F.col("place") + 1), F.lit("")).alias("after"),
+        F.col("id").alias(id_col), "path", "place", value.alias("value"),
+        F.when(F.col("piece") == 0, F.concat_ws(" ", "earlier", inside)).otherwise(inside).alias("before"),
+        F.when(F.col("piece") == F.col("pieces") - 1, F.col("later")).otherwise("").alias("after"),
     )
 
 
