@@ -356,6 +356,21 @@ SELECT request_id, CASE WHEN ok THEN 200 ELSE 400 END AS status,
 FROM based
 """
 
+# Outcome of every download request, given what its source sent.
+FETCHED_REQUESTS = f"""
+WITH planned AS ({PLAN_LANDING_KEYS}),
+outcome AS (
+  SELECT p.request_id, p.bucket, p.landing_key, m.url, octet_length(r.body) AS size,
+         CASE WHEN p.status = 400 THEN 400
+              WHEN r.body IS NOT NULL AND coalesce(r.content_length, octet_length(r.body)) = octet_length(r.body) THEN 200
+              ELSE 500 END AS status
+  FROM planned p JOIN fetch_manifest m USING (request_id) LEFT JOIN fetch_replies r USING (request_id)
+)
+SELECT request_id, status, CASE WHEN status = 200 THEN bucket END AS bucket,
+       CASE WHEN status = 200 THEN landing_key END AS landing_key, CASE WHEN status = 200 THEN url END AS source_url,
+       CASE WHEN status = 200 THEN size END AS size_bytes
+FROM outcome"""
+
 UPSERT_PARTITION = "WITH" + _LANDINGS + "," + _TRIPS + """,
 eligible AS (SELECT * FROM watched WHERE dtref IS NOT NULL),
 wave2_months AS (SELECT DISTINCT dtref FROM eligible WHERE landed_at >= TIMESTAMP '2024-07-01 00:00:00'),
@@ -395,6 +410,29 @@ SELECT c.file_name, c.dtref, c.delivery_id, c.object_key, c.landed_at, n.deliver
 FROM current_files c LEFT JOIN named_current n USING (file_name)
 WHERE c.delivery_id IS DISTINCT FROM n.delivery_id"""
 
+# Every landing with the rows that its month holds right after it: those of each
+# file name's last landing so far.
+MONTHLY_TOTALS_HISTORY = "WITH" + _LANDINGS + "," + _TRIPS + """,
+eligible AS (
+  SELECT *, row_number() OVER (ORDER BY landed_at, object_key, delivery_id) AS turn FROM watched WHERE dtref IS NOT NULL
+),
+spans AS (
+  SELECT *, lead(turn) OVER (PARTITION BY file_name ORDER BY turn) AS next_turn FROM eligible
+),
+states AS (
+  SELECT DISTINCT e.delivery_id AS after_id, t.vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
+         CASE WHEN isnan(passenger_count) THEN 0 ELSE trunc(greatest(least(passenger_count, 2147483647), -2147483648)) END
+           AS passenger_count,
+         total_amount, true AS held
+  FROM eligible e
+  JOIN spans s ON s.dtref = e.dtref AND s.turn <= e.turn AND (s.next_turn IS NULL OR s.next_turn > e.turn)
+  JOIN trips t ON t.delivery_id = s.delivery_id
+)
+SELECT e.delivery_id, any_value(e.landed_at) AS landed_at, any_value(e.dtref) AS dtref, count(s.held) AS rides,
+       round(avg(s.total_amount), 2) AS media_total_mes
+FROM eligible e LEFT JOIN states s ON s.after_id = e.delivery_id
+GROUP BY e.delivery_id"""
+
 BY_JOB: dict[str, str] = {
     "assign_partition": ASSIGN_PARTITION,
     "current_deliveries": CURRENT_DELIVERIES,
@@ -428,4 +466,5 @@ BY_JOB: dict[str, str] = {
     "recurate_kept_lake": RECURATE_KEPT_LAKE,
     "ride_changes": RIDE_CHANGES,
     "missed_landings": MISSED_LANDINGS,
+    "monthly_totals_history": MONTHLY_TOTALS_HISTORY,
 }

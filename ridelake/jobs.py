@@ -2,8 +2,8 @@
 
 Every job takes a Spark session and the folder holding the input tables
 (``deliveries``, ``trip_rows``, ``trip_rows_legacy``, ``arrival_log``,
-``catalog_events``, ``fetch_manifest`` as ``<name>.parquet``) and returns a
-DataFrame.  Jobs that load tables build a fresh lake under
+``catalog_events``, ``fetch_manifest``, ``fetch_replies`` as
+``<name>.parquet``) and returns a DataFrame.  Jobs that load tables build a fresh lake under
 ``spark.checkpoint.dir`` and return what they read back from it; questions
 about rides are answered straight from the inputs in one Spark plan.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import deliveries as landing
 from ridelake.operators import reports
 from ridelake.operators.conform import conform_trips
+from ridelake.operators.history import monthly_totals_history as _totals_history
 from ridelake.operators.landing_keys import plan_landing_keys as _plan_landing_keys
 from ridelake.operators.rides import curated_rides, dedup_rides as _dedup, project_rides as _project
 from ridelake.operators.rides import ride_changes as _ride_changes
@@ -24,6 +25,7 @@ from ridelake.operators.routing import route_arrivals as _route
 from ridelake.operators.routing import route_partition_events as _route_partitions
 from ridelake.plans import curate
 from ridelake.plans.arrivals import ingest_from_arrivals as _ingest_from_arrivals, missed_landings as _missed
+from ridelake.plans.downloads import LandingArea, ingest_writes
 from ridelake.plans.fetch import fetch_to_landing as _fetch
 from ridelake.plans.ingest import ID_FILTER_MAX, ingest_landings, ingest_raw as _ingest_raw, raw_rows
 from ridelake.plans.lake import Lake
@@ -196,6 +198,12 @@ def avg_total_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.avg_total_by_month(_rides(spark, data_dir))
 
 
+def monthly_totals_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and mean total of the month right after each landed file."""
+    src = LakeSources(spark, data_dir)
+    return _totals_history(src.deliveries(), src.trip_layouts())
+
+
 def avg_passengers_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean passengers per ride by pickup hour, for the report month."""
     return reports.avg_passengers_by_hour(_rides(spark, data_dir, REPORT_MONTH), REPORT_MONTH)
@@ -318,3 +326,14 @@ def fetch_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download every manifest URL into a fresh landing folder; one status row per request."""
     lake = Lake.fresh(spark, "fetch")
     return _fetch(LakeSources(spark, data_dir).fetch_manifest(), f"{lake.root}/landing")
+
+
+def monthly_totals_from_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download flow end to end: fetch, land, ingest, curate, then load figures and average per month."""
+    src = LakeSources(spark, data_dir)
+    lake = Lake.fresh(spark, "download_totals")
+    area = LandingArea(spark, f"{lake.root}/landing")
+    area.fetch(src.fetch_manifest(), "all", src.fetch_replies())
+    ingest_writes(lake, area.requests())
+    curate.curate_all_months(lake)
+    return reports.monthly_load(lake.raw(), lake.curated())

@@ -3,6 +3,8 @@ and the ingest outcome of every landing."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +48,16 @@ def eligible(deliveries: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
     return with_partition(watched(deliveries, config)).where(F.col("dtref").isNotNull())
 
 
-def latest_per_file(landings: DataFrame) -> DataFrame:
-    """The current landing of each file name among ``landings``.
+def latest_per_file(landings: DataFrame, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
+    """The current landing of each file name among ``landings``: the last one by ``order``.
 
     ``landings`` needs file_name, dtref and the landing-order columns.  The
     pick is a max over a struct, so it aggregates map-side and a file name
     landed many times never gathers its landings into one task.  Columns:
     file_name, dtref, delivery_id, object_key, landed_at, deliveries.
     """
-    best = F.max(F.struct(*[F.col(c) for c in LANDING_ORDER])).alias("_best")
+    columns = dict.fromkeys([*order, *LANDING_ORDER])
+    best = F.max(F.struct(*[F.col(c) for c in columns])).alias("_best")
     return (
         landings.groupBy("file_name")
         .agg(best, F.count(F.lit(1)).alias("deliveries"))

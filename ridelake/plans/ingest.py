@@ -74,6 +74,7 @@ def ingest_landings(
     layouts,
     batch_id: str | None = None,
     watched_only: bool = True,
+    landing_order: Sequence[str] = LANDING_ORDER,
 ) -> DataFrame:
     """Ingest a batch of landings into ``lake``'s raw table.
 
@@ -90,7 +91,8 @@ def ingest_landings(
 
     ``watched_only=False`` takes the landings as already chosen (for
     instance named by routed ingest requests), whatever their bucket or
-    folder.
+    folder.  ``landing_order`` names the columns that tell which of two
+    landings of a file name is the newer one.
     """
     spark = lake.spark
     batch_id = batch_id or uuid.uuid4().hex
@@ -111,7 +113,7 @@ def ingest_landings(
         seen = seen.withColumn("_broken", F.lit(None).cast("boolean"))
     ok = F.col("dtref").isNotNull() & F.col("_broken").isNull()
     accepted = seen.where(ok)
-    order = F.struct(*[F.col(c) for c in LANDING_ORDER])
+    order = F.struct(*[F.col(c) for c in landing_order])
 
     # What the table already holds for the file names of the batch's months:
     # the file-state table, read only for those months, so a batch's cost
@@ -123,7 +125,7 @@ def ingest_landings(
     # holds a newer one.  One row per file name; checkpointed so that the
     # write, the status rows and a retry all see the same list.
     winners = (
-        join_small(latest_per_file(accepted), held, "file_name", "left")
+        join_small(latest_per_file(accepted, landing_order), held, "file_name", "left")
         .where(F.col("_held").isNull() | (order >= F.col("_held")))
         .select("delivery_id", "dtref", "file_name", "object_key", "landed_at")
         .checkpoint(eager=True)
@@ -147,7 +149,7 @@ def ingest_landings(
             state.select(*columns)
             .unionByName(winners.select(*columns))
             .groupBy("file_name")
-            .agg(F.max(F.struct(*[F.col(c) for c in (*LANDING_ORDER, "dtref")])).alias("_s"))
+            .agg(F.max(F.struct(*[F.col(c) for c in dict.fromkeys([*landing_order, *columns[1:]])])).alias("_s"))
             .select("file_name", *[F.col(f"_s.{c}").alias(c) for c in ("delivery_id", "object_key", "landed_at", "dtref")])
         )
         first = spark.createDataFrame(

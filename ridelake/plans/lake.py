@@ -4,7 +4,9 @@ Raw table ``<prefix>sor.tbsor_yellow_tripdata``: the 19 declared trip
 columns and ``src_file`` (the landed file name), partitioned by ``dtref``
 (month from the file name) and ``file_id`` (a digest of the file name).
 The second level lets a redelivered file replace exactly its own rows
-with a partition overwrite, without a transactional table format.
+with a partition overwrite, without a transactional table format.  A file
+that landed empty is marked by one row whose ``src_file`` is null;
+:class:`Lake` leaves such rows out of all it returns.
 
 Curated table ``<prefix>sot.tbsot_yellow_rides``: five typed trip columns,
 partitioned by ``dtref``.
@@ -16,7 +18,6 @@ tracks, so readers see a partition only once it is registered and
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterable
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from ridelake.config import DEFAULT, LakeConfig
 from ridelake.functions import file_id_of, parse_month
 from ridelake.plans.storage import folder_exists, run_folder
-from ridelake.schemas import RAW_COLUMNS, RIDE_COLUMNS, RIDE_NAMES, TRIP_COLUMNS, TRIP_NAMES, ddl_columns
+from ridelake.schemas import RAW_COLUMNS, RAW_SCHEMA, RIDE_COLUMNS, RIDE_NAMES, TRIP_COLUMNS, TRIP_NAMES, ddl_columns
 
 RAW_STORED = TRIP_NAMES + ["src_file", "dtref", "file_id"]
 
@@ -157,20 +158,23 @@ COMMENT 'Ingest requests routed from the bus log, one row per request'""",
 
     def raw(self) -> DataFrame:
         """The raw table as users read it: 19 trip columns, dtref, src_file."""
-        return self.table(self.raw_name).select(*RAW_COLUMNS)
+        return self._raw_rows().select(*RAW_COLUMNS)
+
+    def _raw_rows(self) -> DataFrame:
+        return self.table(self.raw_name).where(F.col("src_file").isNotNull())
 
     def scan_partition(self, dtref: int | str) -> DataFrame:
         """One raw month, pruned to its partition, without src_file."""
         month = parse_month(dtref)
         return (
-            self.table(self.raw_name)
+            self._raw_rows()
             .where(F.col("dtref") == F.lit(month))
             .select(*TRIP_NAMES, "dtref")
         )
 
     def raw_months_with_files(self, months: Iterable[int] | None = None) -> DataFrame:
         """Raw rows restricted to ``months`` (all when None), as stored."""
-        df = self.table(self.raw_name)
+        df = self._raw_rows()
         if months is not None:
             df = df.where(F.col("dtref").isin([int(m) for m in months]))
         return df
@@ -235,21 +239,21 @@ COMMENT 'Ingest requests routed from the bus log, one row per request'""",
         ``rows`` holds the 19 trip columns, ``dtref`` and ``src_file``;
         ``files`` (dtref, file_name) lists every file being replaced,
         including files whose new content has no rows.  Each (month, file)
-        partition present in ``rows`` is overwritten; each listed file with
-        no rows is emptied but stays registered, as a file that landed
-        empty replaces its earlier rows with none.  All other partitions
-        keep their rows.
+        partition present in ``rows`` is overwritten.  The partition of a
+        listed file without rows gets a mark in place of its earlier rows, so
+        however many files landed empty, one more write clears them all.  All
+        other partitions keep their rows.
         """
-        stored = rows.withColumn("file_id", file_id_of(F.col("src_file"))).select(*RAW_STORED)
-        self._dynamic_overwrite(stored, self.raw_name)
+        def store(content: DataFrame) -> None:
+            stored = content.withColumn("file_id", file_id_of(F.col("_file"))).select(*RAW_STORED)
+            self._dynamic_overwrite(stored, self.raw_name)
+
+        store(rows.withColumn("_file", F.col("src_file")))
         # Only the column that names the file is read again.
         present = rows.select(F.col("src_file").alias("file_name")).distinct()
-        empty = files.join(present, "file_name", "left_anti").select("dtref", "file_name").collect()
-        nothing = stored.limit(0)
-        for month, name in empty:
-            digest = hashlib.sha256(name.encode("utf-8")).hexdigest()
-            spec = f"dtref={int(month)}, file_id={_quote(digest)}"
-            self._static_overwrite(nothing, self.raw_name, spec, TRIP_NAMES + ["src_file"])
+        empty = files.join(present, "file_name", "left_anti")
+        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields if f.name != "dtref"]
+        store(empty.select(*nothing, "dtref", F.col("file_name").alias("_file")))
 
     def write_curated(
         self, rides: DataFrame, months: Iterable[int], mode: str = "overwrite"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,3 +36,17 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, in whatever file system its scheme names."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def write_once(rows: DataFrame, path: str) -> None:
+    """Store a batch's few rows as one file in ``path``, unless it already holds them.
+
+    The file appears whole or not at all, so whoever follows the folder sees
+    each batch once, even if the batch is run again.
+    """
+    spark = rows.sparkSession
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/part-*")
+    system = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.globStatus(pattern):
+        rows.coalesce(1).write.mode("append").parquet(path)

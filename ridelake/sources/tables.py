@@ -4,7 +4,8 @@
 ``trip_rows`` and ``trip_rows_legacy`` hold the rows of landed trip files in
 the declared and in the older physical layout, keyed by ``delivery_id``.
 ``arrival_log`` is the bus log of the landing area, ``catalog_events`` the
-catalog's partition-change log and ``fetch_manifest`` the download requests.
+catalog's partition-change log, ``fetch_manifest`` the download requests and
+``fetch_replies`` what their sources sent.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ TABLES = (
     "arrival_log",
     "catalog_events",
     "fetch_manifest",
+    "fetch_replies",
 )
 
 
@@ -51,6 +53,9 @@ class LakeSources:
     def fetch_manifest(self) -> DataFrame:
         return self.table("fetch_manifest")
 
+    def fetch_replies(self) -> DataFrame:
+        return self.table("fetch_replies")
+
     def trip_layouts(self) -> list[DataFrame]:
         """Trip rows of every physical layout, each still in its own layout."""
         return [self.trip_rows(), self.trip_rows_legacy()]

@@ -8,16 +8,20 @@ failure, or restarting from the checkpoint, leaves the same tables.
 
 from ridelake.streaming.streams import (
     start_curate_stream,
+    start_fetch_stream,
     start_ingest_stream,
     start_landing_stream,
     start_requests_ingest_stream,
     start_route_stream,
+    start_writes_ingest_stream,
 )
 
 __all__ = [
     "start_curate_stream",
+    "start_fetch_stream",
     "start_ingest_stream",
     "start_landing_stream",
     "start_requests_ingest_stream",
     "start_route_stream",
+    "start_writes_ingest_stream",
 ]

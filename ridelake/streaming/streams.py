@@ -4,6 +4,8 @@
 * :func:`start_requests_ingest_stream` routes bus-log rows and ingests the
   landings their requests name.
 * :func:`start_route_stream` appends routed ingest requests to a sink.
+* :func:`start_fetch_stream` lands the files that download requests name.
+* :func:`start_writes_ingest_stream` ingests every write to a landing area.
 * :func:`start_curate_stream` re-curates every month a change names, from a
   stream of changes (the ingest log, or catalog partition events).
 
@@ -23,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.operators.routing import partition_created_months, route_arrivals
 from ridelake.plans.arrivals import ingest_from_requests
 from ridelake.plans.curate import curate_months
+from ridelake.plans.downloads import LandingArea, ingest_writes
 from ridelake.plans.ingest import ingest_landings
 from ridelake.plans.lake import Lake
 
@@ -95,6 +98,49 @@ def start_landing_stream(
     return _start(stream_landing_listing(spark, landing_root, max_files), handle, checkpoint, available_now, name)
 
 
+def start_fetch_stream(
+    manifest: DataFrame,
+    area: LandingArea,
+    checkpoint: str,
+    replies: Tables | None = None,
+    available_now: bool = False,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Land what each micro-batch of download requests asks for (see :meth:`LandingArea.fetch`).
+
+    ``replies(session)`` gives what sources sent to requests already made.
+    """
+    tag = _tag(checkpoint)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        area.with_session(session).fetch(batch, f"{tag}-{epoch_id}", replies(session) if replies else None)
+
+    return _start(manifest, handle, checkpoint, available_now, name)
+
+
+def start_writes_ingest_stream(
+    spark: SparkSession,
+    area: LandingArea,
+    lake: Lake,
+    checkpoint: str,
+    available_now: bool = False,
+    max_batches: int | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Ingest every write to a landing area as its log announces it.
+
+    Unlike :func:`start_landing_stream` this also ingests a file that was
+    written again under the same key.
+    """
+    tag = _tag(checkpoint)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        ingest_writes(lake.with_session(batch.sparkSession), batch, batch_id=f"{tag}-{epoch_id}")
+
+    return _start(area.announcements(spark, max_batches), handle, checkpoint, available_now, name)
+
+
 def start_requests_ingest_stream(
     log: DataFrame,
     lake: Lake,

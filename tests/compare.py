@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("deliveries", "trip_rows", "trip_rows_legacy", "arrival_log", "catalog_events", "fetch_manifest")
+TABLES = ("deliveries", "trip_rows", "trip_rows_legacy", "arrival_log", "catalog_events", "fetch_manifest",
+          "fetch_replies")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridelake.plans.curate import curate_all_months, curate_months, curate_partition
 from ridelake.plans.ingest import ingest_landings
 from ridelake.plans.lake import Lake, parse_month
-from ridelake.schemas import TRIP_NAMES
+from ridelake.schemas import TRIP_NAMES, TRIP_SCHEMA
 
 BUCKET = "trip-landing-3f9a2c"
 DELIVERY = "delivery_id bigint, bucket string, object_key string, landed_at timestamp_ntz, size_bytes bigint"
@@ -173,3 +173,25 @@ def test_empty_inputs(spark, landings):
     assert curate_all_months(lake) == []
     assert curate_months(lake, []) == []
     assert lake.curated().count() == 0
+
+
+def test_any_number_of_emptied_files_takes_the_same_number_of_jobs(spark):
+    def jobs_to_empty(n: int) -> int:
+        lake = Lake.fresh(spark, "t_empty")
+        trips = spark.range(n).selectExpr("id AS total_amount", "concat('f', id, '_2023-05.parquet') AS src_file")
+        rows = trips.select(
+            *[F.col("total_amount").cast("double").alias(c) if c == "total_amount" else F.lit(None).cast(t).alias(c)
+              for c, t in ((f.name, f.dataType) for f in TRIP_SCHEMA.fields)],
+            F.lit(202305).alias("dtref"), "src_file",
+        )
+        files = rows.select("dtref", F.col("src_file").alias("file_name"))
+        lake.replace_files(rows, files)
+        assert lake.raw().count() == n
+        group = f"empty-{n}"
+        spark.sparkContext.setJobGroup(group, "empty files")
+        lake.replace_files(rows.limit(0), files)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert lake.raw().count() == lake.scan_partition(202305).count() == 0
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_to_empty(60) == jobs_to_empty(2)
