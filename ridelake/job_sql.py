@@ -148,6 +148,13 @@ AVG_PASSENGERS_BY_MONTH_HOUR = _BASE + (
     "FROM rides GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST"
 )
 
+# Both published answers, by month and pickup hour.
+MONTHLY_ANSWERS = _BASE + """
+SELECT r.dtref, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS rides,
+       round(avg(passenger_count), 2) AS avg_passengers, any_value(m.media_total_mes) AS media_total_mes
+FROM rides r JOIN (SELECT dtref, round(avg(total_amount), 2) AS media_total_mes FROM rides GROUP BY dtref) m USING (dtref)
+GROUP BY r.dtref, hour(tpep_pickup_datetime)"""
+
 RECONCILE_RAW_CURATED = _BASE + """,
 raw_counts AS (SELECT dtref, count(*) AS raw_rows FROM raw GROUP BY dtref),
 ride_counts AS (SELECT dtref, count(*) AS rides FROM rides GROUP BY dtref)

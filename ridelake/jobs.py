@@ -26,6 +26,7 @@ from ridelake.operators.routing import route_partition_events as _route_partitio
 from ridelake.plans import curate
 from ridelake.plans.arrivals import ingest_from_arrivals as _ingest_from_arrivals, missed_landings as _missed
 from ridelake.plans.downloads import LandingArea, ingest_writes
+from ridelake.plans.drift import schema_drift
 from ridelake.plans.fetch import fetch_to_landing as _fetch
 from ridelake.plans.ingest import ID_FILTER_MAX, ingest_landings, ingest_raw as _ingest_raw, raw_rows
 from ridelake.plans.lake import Lake
@@ -337,3 +338,11 @@ def monthly_totals_from_downloads(spark: SparkSession, data_dir: str) -> DataFra
     ingest_writes(lake, area.requests())
     curate.curate_all_months(lake)
     return reports.monthly_load(lake.raw(), lake.curated())
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where downloaded trip files depart from the declared schema, and the values lost by it."""
+    src = LakeSources(spark, data_dir)
+    area = LandingArea(spark, f"{run_folder(spark, 'drift')[0]}")
+    area.fetch(src.fetch_manifest(), "all", src.fetch_replies())
+    return schema_drift(area.requests().where("status = 200"))

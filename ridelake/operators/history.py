@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions import round_half_up
+from ridelake.functions.totals import mean_total, total_sums
 from ridelake.operators.conform import conform_trips
 from ridelake.operators.deliveries import LANDING_ORDER, eligible
 from ridelake.operators.joins import join_small
@@ -22,8 +22,6 @@ from ridelake.operators.rides import project_rides
 from ridelake.schemas import RIDE_NAMES
 
 STILL_HELD = 2**31 - 1  # step at which a current landing ends
-# Totals add up exactly as decimals; one of 10**18 dollars or more counts as infinite.
-EXACT = "decimal(28,10)"
 
 
 def landing_steps(deliveries: DataFrame) -> DataFrame:
@@ -65,30 +63,18 @@ def monthly_totals_history(deliveries: DataFrame, layouts: Sequence[DataFrame])
         rows = rows.unionByName(part)
     held = rows.groupBy(*RIDE_NAMES).agg(F.sort_array(F.collect_set(F.struct("step", "until"))).alias("spans"))
     rides = held.select("dtref", "total_amount", F.explode(join_spans(F.col("spans"))).alias("span"))
-    change = F.explode(F.array(F.struct(F.col("span.step").alias("step"), F.lit(1).alias("n")), F.struct(F.col("span.until").alias("step"), F.lit(-1).alias("n"))))
-    total = F.col("total_amount")
-    exact = total.try_cast(EXACT)
+    change = F.explode(
+        F.array(
+            F.struct(F.col("span.step").alias("step"), F.lit(1).alias("n")),
+            F.struct(F.col("span.until").alias("step"), F.lit(-1).alias("n")),
+        )
+    )
     changes = rides.select("dtref", "total_amount", change.alias("change")).select("dtref", "total_amount", "change.*")
-    sums = {
-        "rides": F.col("n"),
-        "priced": F.when(total.isNotNull(), F.col("n")),
-        "total": F.when(F.col("n") > 0, exact).otherwise(-exact),
-        "upward": F.when(exact.isNull() & ~F.isnan(total) & (total > 0), F.col("n")),
-        "downward": F.when(exact.isNull() & ~F.isnan(total) & (total < 0), F.col("n")),
-        "unknown": F.when(F.isnan(total), F.col("n")),
-    }
+    sums = {"rides": F.col("n"), **total_sums(F.col("n"), F.col("total_amount"))}
     by_step = changes.groupBy("dtref", "step").agg(*(F.sum(c).alias(name) for name, c in sums.items()))
     # From here on there is one row per landing.
     so_far = Window.partitionBy("dtref").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = landings.join(by_step, ["dtref", "step"], "left").select(
         "delivery_id", "landed_at", "dtref", *(F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in sums)
     )
-    infinite = F.lit(float("inf"))
-    mean = (
-        F.when(F.col("priced") == 0, F.lit(None).cast("double"))
-        .when((F.col("unknown") > 0) | ((F.col("upward") > 0) & (F.col("downward") > 0)), F.lit(float("nan")))
-        .when(F.col("upward") > 0, infinite)
-        .when(F.col("downward") > 0, -infinite)
-        .otherwise(round_half_up(F.col("total").cast("double") / F.col("priced"), 2))
-    )
-    return states.select("delivery_id", "landed_at", "dtref", F.col("rides").cast("long").alias("rides"), mean.alias("media_total_mes"))
+    return states.select("delivery_id", "landed_at", "dtref", F.col("rides").cast("long").alias("rides"), mean_total().alias("media_total_mes"))

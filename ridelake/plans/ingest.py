@@ -14,7 +14,7 @@ tables.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +75,7 @@ def ingest_landings(
     batch_id: str | None = None,
     watched_only: bool = True,
     landing_order: Sequence[str] = LANDING_ORDER,
+    before_write: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> DataFrame:
     """Ingest a batch of landings into ``lake``'s raw table.
 
@@ -92,7 +93,9 @@ def ingest_landings(
     ``watched_only=False`` takes the landings as already chosen (for
     instance named by routed ingest requests), whatever their bucket or
     folder.  ``landing_order`` names the columns that tell which of two
-    landings of a file name is the newer one.
+    landings of a file name is the newer one.  ``before_write`` is called with
+    the landings that replace files and with their rows, while the raw table
+    still holds the earlier ones.
     """
     spark = lake.spark
     batch_id = batch_id or uuid.uuid4().hex
@@ -141,7 +144,10 @@ def ingest_landings(
     n_files = len(listed) if len(listed) <= ID_FILTER_MAX else winners.count()
     if n_files:
         ids = [r[0] for r in listed] if n_files <= ID_FILTER_MAX else None
-        lake.replace_files(source.rows(winners, ids, n_files), winners)
+        rows = source.rows(winners, ids, n_files)
+        if before_write:
+            before_write(winners, rows)
+        lake.replace_files(rows, winners)
         # Record what the table now holds, after its rows are written: a
         # failure in between is repaired by replaying the batch.
         columns = ["file_name", "delivery_id", "object_key", "landed_at", "dtref"]

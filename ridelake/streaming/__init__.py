@@ -7,6 +7,7 @@ failure, or restarting from the checkpoint, leaves the same tables.
 """
 
 from ridelake.streaming.streams import (
+    start_answers_stream,
     start_curate_stream,
     start_fetch_stream,
     start_ingest_stream,
@@ -17,6 +18,7 @@ from ridelake.streaming.streams import (
 )
 
 __all__ = [
+    "start_answers_stream",
     "start_curate_stream",
     "start_fetch_stream",
     "start_ingest_stream",

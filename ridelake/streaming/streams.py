@@ -1,6 +1,7 @@
 """Streams that keep the raw and curated tables current.
 
 * :func:`start_ingest_stream` ingests landings as they are announced.
+* :func:`start_answers_stream` also keeps the published answers current.
 * :func:`start_requests_ingest_stream` routes bus-log rows and ingests the
   landings their requests name.
 * :func:`start_route_stream` appends routed ingest requests to a sink.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.routing import partition_created_months, route_arrivals
+from ridelake.plans.answers import MonthlyAnswers
 from ridelake.plans.arrivals import ingest_from_requests
 from ridelake.plans.curate import curate_months
 from ridelake.plans.downloads import LandingArea, ingest_writes
@@ -69,6 +71,24 @@ def start_ingest_stream(
     return _start(landings, handle, checkpoint, available_now, name)
 
 
+def start_answers_stream(
+    landings: DataFrame,
+    answers: MonthlyAnswers,
+    trip_layouts: Layouts,
+    checkpoint: str,
+    available_now: bool = False,
+    name: str | None = None,
+) -> StreamingQuery:
+    """As :func:`start_ingest_stream`, and after each micro-batch the answers fit the raw table."""
+    tag = _tag(checkpoint)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        answers.with_session(session).ingest(batch, trip_layouts(session), f"{tag}-{epoch_id}")
+
+    return _start(landings, handle, checkpoint, available_now, name)
+
+
 def start_landing_stream(
     spark: SparkSession,
     landing_root: str,
