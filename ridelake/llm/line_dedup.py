@@ -13,14 +13,17 @@ one that never saw them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelake.llm.cuckoo import CuckooFilter
 from ridelake.llm.texts import documents, keep
@@ -31,28 +34,29 @@ LEAST_DOCUMENTS = 3
 FILTER_BYTES = 64 << 20  # largest filter sent to every task; beyond it all lines are joined with the counts
 NO_ID = -(1 << 63)
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+LINES_AT_ONCE = 100_000
 
 
-def lines_of(text: Column) -> Column:
-    """The lines of a text; a missing text is one empty line."""
-    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+def line_key(line: bytes, shortest: int) -> bytes | None:
+    """16-byte digest of a line without its case (A-Z) and outer white space; None for a short line."""
+    bare = line.strip().lower()
+    if len(bare) < shortest or len(bare) < 4 * shortest and len(bare.decode()) < shortest:
+        return None
+    return blake2b(bare, digest_size=16).digest()
 
 
-def line_key(line: Column, shortest: int) -> Column:
-    """16-byte digest of a line without its case and outer white space; null for a short line."""
-    bare = F.translate(F.btrim(line, F.lit(WHITE_SPACE)), UPPER, LOWER)
-    return F.when(F.char_length(bare) >= shortest, F.substring(F.unhex(F.sha2(bare, 256)), 1, 16))
+def line_keys(text: str | None, shortest: int) -> set[bytes]:
+    """Digests of a text's distinct lines, without short ones."""
+    return {line_key(line, shortest) for line in (text or "").encode().split(b"\n")} - {None}
 
 
 def shard_of(key: Column) -> Column:
     return F.conv(F.hex(F.substring(key, 1, 1)), 16, 10).cast("int")
 
 
-def as_numbers(keys: pa.Array | pd.Series) -> np.ndarray:
+def as_numbers(keys: Iterable[bytes]) -> np.ndarray:
     """Digests as rows of two 64-bit numbers."""
-    return np.frombuffer(b"".join(k.as_py() if isinstance(k, pa.Scalar) else bytes(k) for k in keys), np.uint64).reshape(-1, 2)
+    return np.frombuffer(b"".join(map(bytes, keys)), np.uint64).reshape(-1, 2)
 
 
 def change_shard(crossing: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -95,12 +99,25 @@ class LineIndex:
         """The index without ``docs``, which must have been added with the same texts."""
         return self._changed(docs, text_col, -1)
 
-    def _keys(self, text: Column) -> Column:
-        keys = F.transform(lines_of(text), lambda line: line_key(line, self.shortest_line))
-        return F.array_distinct(F.filter(keys, lambda key: key.isNotNull()))
+    def _count(self, texts: DataFrame) -> DataFrame:
+        """How many rows hold each line (key, n), already added up within tasks."""
+        shortest = self.shortest_line
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: Counter[bytes] = Counter()
+            for batch in batches:
+                for text in batch["text"]:
+                    seen.update(line_keys(text.as_py(), shortest))
+                    if len(seen) > LINES_AT_ONCE:
+                        yield pa.RecordBatch.from_pydict({"key": list(seen), "n": list(seen.values())})
+                        seen.clear()
+            if seen:
+                yield pa.RecordBatch.from_pydict({"key": list(seen), "n": list(seen.values())})
+
+        return texts.mapInArrow(count, "key binary, n long")
 
     def _changed(self, docs: DataFrame, text_col: str, sign: int) -> LineIndex:
-        new = docs.select(F.explode(self._keys(F.col(text_col))).alias("key"), F.lit(0).alias("before"), F.lit(sign).alias("n"))
+        new = self._count(docs.select(F.col(text_col).alias("text"))).select("key", F.lit(0).alias("before"), (F.col("n") * sign).alias("n"))
         old = self.counts.select("key", F.col("n").alias("before"), "n")
         counts = keep(old.unionByName(new).groupBy("key").agg(F.sum("before").alias("before"), F.sum("n").alias("n")), "line_counts")
         repeated, was_repeated = (F.col(c) >= self.least_documents for c in ("n", "before"))
@@ -118,24 +135,62 @@ class LineIndex:
         slim = crossing.select("shard", "key", "repeated")
         return slim.groupBy("shard").cogroup(held.groupBy("shard")).applyInPandas(change_shard, "shard int, slots binary")
 
-    def _perhaps_repeated(self, lines: DataFrame, filter_bytes: int) -> DataFrame:
-        """Rows (id, key) of ``lines`` whose key the filters seem to hold."""
+    def _perhaps_repeated(self, docs: DataFrame, filter_bytes: int) -> DataFrame:
+        """Rows (id, key) for the lines of ``docs`` (id, text) that the filters seem to hold."""
         size = self.filters.agg(F.coalesce(F.sum(F.octet_length("slots")), F.lit(0))).first()[0]
-        if size > filter_bytes:
-            return lines
-        shards = {r.shard: CuckooFilter.load(r.slots) for r in self.filters.collect()}
+        shards = {r.shard: r.slots for r in self.filters.collect()} if size <= filter_bytes else None
+        shortest = self.shortest_line
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys = as_numbers(batch["key"])
-                shard = (keys[:, 0] & np.uint64(255)).astype(np.int64)
-                held = np.zeros(len(keys), bool)
+            filters = {i: CuckooFilter.load(slots) for i, slots in (shards or {}).items()}
+
+            def held(ids: list[int], keys: list[bytes]) -> pa.RecordBatch:
+                found = pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "key": pa.array(keys, pa.binary())})
+                if shards is None:
+                    return found
+                numbers = as_numbers(keys)
+                shard = (numbers[:, 0] & np.uint64(255)).astype(np.int64)
+                mask = np.zeros(len(keys), bool)
                 for i in np.unique(shard).tolist():
-                    if i in shards:
-                        held[shard == i] = shards[i].holds(keys[shard == i])
-                yield batch.filter(pa.array(held))
+                    if i in filters:
+                        mask[shard == i] = filters[i].holds(numbers[shard == i])
+                return found.filter(pa.array(mask))
 
-        return lines.mapInArrow(look_up, "id long, key binary")
+            ids: list[int] = []
+            keys: list[bytes] = []
+            for batch in batches:
+                for i, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+                    new = line_keys(text.as_py(), shortest)
+                    keys += new
+                    ids += [i] * len(new)
+                    if len(keys) > LINES_AT_ONCE:
+                        yield held(ids, keys)
+                        ids, keys = [], []
+            yield held(ids, keys)
+
+        return docs.mapInArrow(look_up, "id long, key binary")
+
+    def _without(self, docs: DataFrame, id_col: str) -> DataFrame:
+        """``docs`` (the id, text, leaving) without the lines whose digests are in leaving."""
+        shortest = self.shortest_line
+        names = [id_col, "text", "n_lines", "n_dropped"]
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts, sizes, dropped = [], [], []
+                for text, leaving in zip(batch["text"], batch["leaving"].to_pylist(), strict=True):
+                    lines = (text.as_py() or "").encode().split(b"\n")
+                    sizes.append(len(lines))
+                    if leaving:
+                        gone = set(leaving)
+                        lines = [line for line in lines if line_key(line, shortest) not in gone]
+                    dropped.append(sizes[-1] - len(lines))
+                    texts.append(b"\n".join(lines))
+                made = [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64())]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *made], names)
+
+        numbers = [T.StructField(n, T.LongType()) for n in names[2:]]
+        return docs.mapInArrow(cut, T.StructType([docs.schema[0], T.StructField("text", T.StringType()), *numbers]))
 
     def drop_repeated(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bytes: int = FILTER_BYTES
@@ -149,24 +204,14 @@ class LineIndex:
         id lose the same lines.  Other columns are ignored.
         """
         number = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-        lines = docs.select(number.alias("id"), F.explode(self._keys(F.col(text_col))).alias("key"))
-        found = keep(self._perhaps_repeated(lines, filter_bytes), "repeated_lines")
+        texts = docs.select(number.alias("id"), F.col(text_col).alias("text"))
+        found = keep(self._perhaps_repeated(texts, filter_bytes), "repeated_lines")
         repeated = self.counts.where(F.col("n") >= self.least_documents).select("key")
         keepers = keep(found.groupBy("key").agg(F.max("id").alias("keeper")).join(repeated, "key"), "line_keepers")
         leaving = join_small(found, keepers, "key").where("id < keeper").groupBy("id").agg(F.collect_set("key").alias("leaving"))
         slim = docs.select(F.col(id_col).alias("given"), F.col(text_col).alias("text"), number.alias("id"))
         joined = join_small(slim, keep(leaving, "leaving_lines"), "id", "left")
-        all_lines = lines_of(F.col("text"))
-        stays = F.filter(
-            all_lines,
-            lambda line: ~F.coalesce(F.array_contains("leaving", line_key(line, self.shortest_line)), F.lit(False)),
-        )
-        stays = F.when(F.col("leaving").isNull(), all_lines).otherwise(stays)
-        kept = joined.select("given", F.size(all_lines).cast("long").alias("n_lines"), stays.alias("stays"))
-        return kept.select(
-            F.col("given").alias(id_col), F.array_join("stays", "\n").alias("text"), "n_lines",
-            (F.col("n_lines") - F.size("stays")).alias("n_dropped"),
-        )
+        return self._without(joined.select(F.col("given").alias(id_col), "text", "leaving"), id_col)
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
