@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.texts import documents, in_fold, keep, words
+from ridelake.llm.texts import documents, in_fold, keep, slices, words
 
 DEPTH = 5  # bytes of the longest context
 TOP = 2  # bytes of the contexts whose trees are worked out apart from each other
@@ -38,6 +38,7 @@ FREQUENT_WORDS = 1 << 17
 BROADCAST_ENTRIES = 4_000_000  # largest context tree sent to the tasks (16 bytes each); a larger one is joined
 WORDS_AT_ONCE = 300_000
 GRAMS_AT_ONCE = 2_000_000
+TEXT_BYTES_AT_ONCE = 1 << 20  # of the texts whose words a task looks up together
 FOLDS, HELD_OUT_FOLD = 5, 1
 
 
@@ -267,9 +268,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, in_training = values
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
             tokens, starts = [], []
             for text in batch["text"].to_pylist():
                 starts.append(len(tokens))
