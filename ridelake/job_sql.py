@@ -401,10 +401,10 @@ JOIN (SELECT dtref, count(*) AS rides FROM rides GROUP BY dtref) USING (dtref)""
 
 # Rides of the landings before the second wave, and of all.
 _BEFORE = DEDUP_RIDES.replace("FROM deliveries d", "FROM deliveries d WHERE landed_at < TIMESTAMP '2024-07-01 00:00:00'")
-_WAVES = f"WITH before AS ({_BEFORE}), after AS ({DEDUP_RIDES})\n"
+_WAVES = f"WITH before AS ({_BEFORE}), after AS ({DEDUP_RIDES})"
 
 RECURATE_KEPT_LAKE = _WAVES + (
-    "SELECT * FROM before WHERE dtref <> 202403 UNION ALL SELECT * FROM after WHERE dtref = 202403"
+    "\nSELECT * FROM before WHERE dtref <> 202403 UNION ALL SELECT * FROM after WHERE dtref = 202403"
 )
 
 RIDE_CHANGES = _WAVES + """
@@ -412,6 +412,26 @@ SELECT *, 'added' AS change FROM (SELECT * FROM after EXCEPT SELECT * FROM befor
 UNION ALL
 SELECT *, 'removed' AS change FROM (SELECT * FROM before EXCEPT SELECT * FROM after)"""
 
+PUBLISH_RECURATED_MONTHS = _WAVES + """,
+found AS (
+  SELECT 'before' AS moment, * FROM before UNION ALL SELECT 'written', * FROM before UNION ALL SELECT 'after', * FROM after
+)
+SELECT moment, dtref, count(*) AS rides, round(avg(total_amount), 2) AS media_total_mes FROM found GROUP BY moment, dtref"""
+
+# The number of rides under way, counted anew at every pickup and every midnight.
+PEAK_RIDES_BY_DAY = _BASE + """,
+timed AS (
+  SELECT DISTINCT vendorid, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff, passenger_count, total_amount
+  FROM rides WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+),
+moments AS (SELECT DISTINCT pickup AS moment FROM timed UNION SELECT DISTINCT CAST(CAST(pickup AS DATE) AS TIMESTAMP) FROM timed),
+counted AS (SELECT moment, count(t.pickup) AS n FROM moments LEFT JOIN timed t ON t.pickup <= moment AND t.dropoff > moment GROUP BY moment),
+peaks AS (SELECT CAST(moment AS DATE) AS day, max(n) AS peak FROM counted GROUP BY 1)
+SELECT p.day, any_value(b.rides) AS rides, any_value(p.peak) AS peak, min(c.moment) AS peak_at
+FROM peaks p JOIN counted c ON CAST(c.moment AS DATE) = p.day AND c.n = p.peak
+JOIN (SELECT CAST(pickup AS DATE) AS day, count(*) AS rides FROM timed GROUP BY 1) b ON b.day = p.day
+GROUP BY p.day"""
+
 MISSED_LANDINGS = _ARRIVAL_RAW + """
 SELECT c.file_name, c.dtref, c.delivery_id, c.object_key, c.landed_at, n.delivery_id AS held_delivery_id
 FROM current_files c LEFT JOIN named_current n USING (file_name)
@@ -440,6 +460,42 @@ SELECT e.delivery_id, any_value(e.landed_at) AS landed_at, any_value(e.dtref) AS
 FROM eligible e LEFT JOIN states s ON s.after_id = e.delivery_id
 GROUP BY e.delivery_id"""
 
+# The raw table after the missed landings are sent again: each file name's current
+# landing, or what only the event-driven flow holds.
+REPAIR_MISSED_LANDINGS = _ARRIVAL_RAW + """,
+missed AS (
+  SELECT c.file_name, c.dtref FROM current_files c LEFT JOIN named_current n USING (file_name)
+  WHERE c.delivery_id IS DISTINCT FROM n.delivery_id
+),
+repaired AS (
+  SELECT delivery_id, dtref FROM current_files
+  UNION ALL SELECT delivery_id, dtref FROM named_current WHERE file_name NOT IN (SELECT file_name FROM current_files)
+),
+rides_after AS (
+  SELECT DISTINCT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
+         CASE WHEN isnan(passenger_count) THEN 0 ELSE trunc(greatest(least(passenger_count, 2147483647), -2147483648)) END AS n,
+         total_amount, r.dtref
+  FROM trips JOIN repaired r USING (delivery_id)
+),
+before AS (SELECT dtref, count(*) AS rides, round(avg(total_amount), 2) AS media FROM rides GROUP BY dtref),
+after AS (SELECT dtref, count(*) AS rides, round(avg(total_amount), 2) AS media FROM rides_after GROUP BY dtref)
+SELECT m.dtref, m.resent, coalesce(b.rides, 0) AS rides_before, coalesce(a.rides, 0) AS rides_after,
+       b.media AS media_before, a.media AS media_after
+FROM (SELECT dtref, count(*) AS resent FROM missed GROUP BY dtref) m LEFT JOIN before b USING (dtref) LEFT JOIN after a USING (dtref)"""
+
+_RAW_BEFORE = INGEST_RAW.replace("FROM deliveries d", "FROM deliveries d WHERE landed_at < TIMESTAMP '2024-07-01 00:00:00'")
+ROLL_BACK_LANDINGS = _WAVES + f""",
+raw_before AS ({_RAW_BEFORE}), raw_after AS ({INGEST_RAW}),
+months AS (
+  SELECT DISTINCT dtref FROM (WITH {_LANDINGS} SELECT * FROM watched WHERE dtref IS NOT NULL)
+  WHERE landed_at >= TIMESTAMP '2024-07-01 00:00:00'
+)
+SELECT dtref, (SELECT count(*) FROM raw_after r WHERE r.dtref = m.dtref) AS raw_rows_before,
+       (SELECT count(*) FROM raw_before r WHERE r.dtref = m.dtref) AS raw_rows_after,
+       (SELECT count(*) FROM after r WHERE r.dtref = m.dtref) AS rides_before,
+       (SELECT count(*) FROM before r WHERE r.dtref = m.dtref) AS rides_after
+FROM months m"""
+
 BY_JOB: dict[str, str] = {
     "assign_partition": ASSIGN_PARTITION,
     "current_deliveries": CURRENT_DELIVERIES,
@@ -473,5 +529,9 @@ BY_JOB: dict[str, str] = {
     "recurate_kept_lake": RECURATE_KEPT_LAKE,
     "ride_changes": RIDE_CHANGES,
     "missed_landings": MISSED_LANDINGS,
+    "publish_recurated_months": PUBLISH_RECURATED_MONTHS,
+    "repair_missed_landings": REPAIR_MISSED_LANDINGS,
+    "roll_back_landings": ROLL_BACK_LANDINGS,
+    "peak_rides_by_day": PEAK_RIDES_BY_DAY,
     "monthly_totals_history": MONTHLY_TOTALS_HISTORY,
 }

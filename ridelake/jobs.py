@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import deliveries as landing
 from ridelake.operators import reports
 from ridelake.operators.conform import conform_trips
+from ridelake.operators.fleet import peak_rides_by_day as _peak_rides
 from ridelake.operators.history import monthly_totals_history as _totals_history
 from ridelake.operators.landing_keys import plan_landing_keys as _plan_landing_keys
 from ridelake.operators.rides import curated_rides, dedup_rides as _dedup, project_rides as _project
@@ -30,6 +31,8 @@ from ridelake.plans.drift import schema_drift
 from ridelake.plans.fetch import fetch_to_landing as _fetch
 from ridelake.plans.ingest import ID_FILTER_MAX, ingest_landings, ingest_raw as _ingest_raw, raw_rows
 from ridelake.plans.lake import Lake
+from ridelake.plans.publish import publish_months, stage_months
+from ridelake.plans.repair import resend_missed, roll_back, rows_by_month
 from ridelake.plans.storage import run_folder
 from ridelake.sources import LakeSources
 
@@ -148,6 +151,43 @@ def recurate_kept_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake(spark, root, f"{namespace}read_").create().curated()
 
 
+def publish_recurated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers of the curated table find before, during and after months are curated again."""
+    src = LakeSources(spark, data_dir)
+    deliveries = src.deliveries()
+    lake = Lake.fresh(spark, "publish")
+    first = F.col("landed_at") < F.lit(SECOND_WAVE_FROM).cast("timestamp_ntz")
+    ingest_landings(lake, deliveries.where(first), src.trip_layouts())
+    curate.curate_all_months(lake)
+    ingest_landings(lake, deliveries.where(~first), src.trip_layouts())
+
+    def as_read(moment: str) -> DataFrame:
+        return reports.rides_by_month(lake.curated()).select(F.lit(moment).alias("moment"), "*").checkpoint(eager=True)
+
+    found = as_read("before")
+    months = landing.eligible(deliveries.where(~first)).select("dtref").distinct().collect()
+    staged = stage_months(lake, [r[0] for r in months])
+    found = found.unionByName(as_read("written"))
+    publish_months(lake, staged)
+    return found.unionByName(as_read("after"))
+
+
+def roll_back_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two waves, take the second back, and compare the months concerned before and after."""
+    src = LakeSources(spark, data_dir)
+    first = F.col("landed_at") < F.lit(SECOND_WAVE_FROM).cast("timestamp_ntz")
+    good, bad = src.deliveries().where(first), src.deliveries().where(~first)
+    lake = _loaded_lake(spark, data_dir, "roll_back")
+    curate.curate_all_months(lake)
+    counts = [rows_by_month(lake.raw(), "raw_rows_before"), rows_by_month(lake.curated(), "rides_before")]
+    roll_back(lake, bad, good, src.trip_layouts())
+    counts += [rows_by_month(lake.raw(), "raw_rows_after"), rows_by_month(lake.curated(), "rides_after")]
+    found = landing.eligible(bad).select("dtref").distinct()
+    for count in counts:
+        found = found.join(count, "dtref", "left")
+    return found.fillna(0).select("dtref", "raw_rows_before", "raw_rows_after", "rides_before", "rides_after")
+
+
 # -- rides ----------------------------------------------------------------------
 
 
@@ -238,13 +278,7 @@ def ride_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "delivery_id", F.coalesce("before", F.lit(False)).alias("before"), F.coalesce("after", F.lit(False)).alias("after")
     )
     chosen = landing.with_partition(deliveries).join(files, "delivery_id")
-    parts = [
-        raw_rows(src.trip_layouts(), chosen.where((F.col("before") == b) & (F.col("after") == a))).withColumns(
-            {"before": F.lit(b), "after": F.lit(a)}
-        )
-        for b, a in ((True, True), (True, False), (False, True))
-    ]
-    return _ride_changes(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    return _ride_changes(raw_rows(src.trip_layouts(), chosen, keep=("before", "after")))
 
 
 def reconcile_raw_curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,6 +296,11 @@ def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_lag(LakeSources(spark, data_dir).deliveries())
 
 
+def peak_rides_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most rides under way at once on each day, to see how large a fleet the city needs."""
+    return _peak_rides(_rides(spark, data_dir))
+
+
 def out_of_month_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per month whose pickup is missing or in another month."""
     return reports.out_of_month_rides(_rides(spark, data_dir))
@@ -286,6 +325,26 @@ def missed_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _missed(src.arrival_log(), src.deliveries())
 
 
+def repair_missed_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send again what the event-driven flow missed; rides and mean total of its months before and after."""
+    src = LakeSources(spark, data_dir)
+    lake = Lake.fresh(spark, "repair")
+    _ingest_from_arrivals(lake, src.arrival_log(), src.deliveries(), src.trip_layouts())
+    curate.curate_all_months(lake)
+
+    def as_read(moment: str) -> DataFrame:
+        months = reports.rides_by_month(lake.curated())
+        return months.select("dtref", F.col("rides").alias(f"rides_{moment}"), F.col("media_total_mes").alias(f"media_{moment}")).checkpoint()
+
+    before = as_read("before")
+    missed = resend_missed(lake, src.arrival_log(), src.deliveries(), src.trip_layouts())
+    resent = missed.groupBy("dtref").agg(F.count(F.lit(1)).alias("resent"))
+    found = resent.join(before, "dtref", "left").join(as_read("after"), "dtref", "left")
+    return found.fillna(0, ["rides_before", "rides_after"]).select(
+        "dtref", "resent", "rides_before", "rides_after", "media_before", "media_after"
+    )
+
+
 def ingest_from_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest only the files routed bus-log requests name; read the raw table back."""
     src = LakeSources(spark, data_dir)

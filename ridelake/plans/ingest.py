@@ -35,8 +35,9 @@ def raw_rows(
     layouts: Sequence[DataFrame],
     files: DataFrame,
     delivery_ids: Sequence[int] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Trip rows of the chosen landings, conformed, with dtref and src_file.
+    """Trip rows of the chosen landings, conformed, with dtref, src_file and the ``keep`` columns of ``files``.
 
     ``layouts`` are trip-row tables of each physical layout (keyed by
     ``delivery_id``); ``files`` has delivery_id, dtref and file_name of the
@@ -44,14 +45,14 @@ def raw_rows(
     included.  The landings side is broadcast when its size allows, so the
     trip rows are filtered where they are read and never shuffled.
     """
-    chosen = files.select("delivery_id", "dtref", F.col("file_name").alias("src_file"))
+    chosen = files.select("delivery_id", "dtref", F.col("file_name").alias("src_file"), *keep)
     parts = []
     for layout in layouts:
         rows = conform_trips(layout)
         if delivery_ids is not None:
             rows = rows.where(F.col("delivery_id").isin(list(delivery_ids)))
         joined = join_small(rows, chosen, "delivery_id")
-        parts.append(joined.select(*RAW_COLUMNS))
+        parts.append(joined.select(*RAW_COLUMNS, *keep))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -76,6 +77,7 @@ def ingest_landings(
     watched_only: bool = True,
     landing_order: Sequence[str] = LANDING_ORDER,
     before_write: Callable[[DataFrame, DataFrame], None] | None = None,
+    even_if_older: bool = False,
 ) -> DataFrame:
     """Ingest a batch of landings into ``lake``'s raw table.
 
@@ -95,7 +97,8 @@ def ingest_landings(
     folder.  ``landing_order`` names the columns that tell which of two
     landings of a file name is the newer one.  ``before_write`` is called with
     the landings that replace files and with their rows, while the raw table
-    still holds the earlier ones.
+    still holds the earlier ones.  ``even_if_older`` lets a landing replace a
+    newer one that the table holds, to repair it.
     """
     spark = lake.spark
     batch_id = batch_id or uuid.uuid4().hex
@@ -129,7 +132,7 @@ def ingest_landings(
     # write, the status rows and a retry all see the same list.
     winners = (
         join_small(latest_per_file(accepted, landing_order), held, "file_name", "left")
-        .where(F.col("_held").isNull() | (order >= F.col("_held")))
+        .where(F.lit(even_if_older) | F.col("_held").isNull() | (order >= F.col("_held")))
         .select("delivery_id", "dtref", "file_name", "object_key", "landed_at")
         .checkpoint(eager=True)
     )
@@ -151,13 +154,8 @@ def ingest_landings(
         # Record what the table now holds, after its rows are written: a
         # failure in between is repaired by replaying the batch.
         columns = ["file_name", "delivery_id", "object_key", "landed_at", "dtref"]
-        merged = (
-            state.select(*columns)
-            .unionByName(winners.select(*columns))
-            .groupBy("file_name")
-            .agg(F.max(F.struct(*[F.col(c) for c in dict.fromkeys([*landing_order, *columns[1:]])])).alias("_s"))
-            .select("file_name", *[F.col(f"_s.{c}").alias(c) for c in ("delivery_id", "object_key", "landed_at", "dtref")])
-        )
+        others = join_small(state.select(*columns), winners.select("file_name"), "file_name", "left_anti")
+        merged = others.unionByName(winners.select(*columns))
         first = spark.createDataFrame(
             [(month, created_by.get(month, batch_id)) for month in batch_months], "dtref int, created_by string"
         )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ridelake.config import DEFAULT, LakeConfig
 from ridelake.functions import file_id_of, parse_month
-from ridelake.plans.storage import folder_exists, run_folder
+from ridelake.plans.storage import folder_exists, make_folder, run_folder
 from ridelake.schemas import RAW_COLUMNS, RAW_SCHEMA, RIDE_COLUMNS, RIDE_NAMES, TRIP_COLUMNS, TRIP_NAMES, ddl_columns
 
 RAW_STORED = TRIP_NAMES + ["src_file", "dtref", "file_id"]
@@ -62,6 +62,9 @@ class Lake:
         self.log_location = f"{self.root}/sor/{config.raw_table}_ingest_log"
         self.files_name = f"{self.raw_db}.{config.raw_table}_files"
         self.requests_name = f"{self.raw_db}.{config.raw_table}_requests"
+        # Curated months stored apart before readers see them, and where each was published.
+        self.curated_versions = f"{self.root}/sot/{config.curated_table}_versions"
+        self.published_location = f"{self.root}/sot/{config.curated_table}_published"
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str, config: LakeConfig = DEFAULT) -> "Lake":
@@ -97,6 +100,7 @@ PARTITIONED BY (dtref, file_id)
 COMMENT 'Trip rows as landed, conformed to the declared schema'""",
             self.root + '/sor/' + self.config.raw_table,
         )
+        new_to_catalog = not self.spark.catalog.tableExists(self.curated_name)
         self._create_table(
             self.curated_name,
             f"""CREATE TABLE IF NOT EXISTS {self.curated_name} (
@@ -106,6 +110,10 @@ PARTITIONED BY (dtref)
 COMMENT 'Typed and deduplicated rides'""",
             self.root + '/sot/' + self.config.curated_table,
         )
+        if new_to_catalog and folder_exists(self.spark, self.published_location):
+            published = self.spark.read.option("recursiveFileLookup", "true").parquet(self.published_location)
+            latest = published.groupBy("dtref").agg(F.max_by("location", "published_at"))
+            self.point_curated(dict(latest.collect()))
         self._create_table(
             self.log_name,
             f"""CREATE TABLE IF NOT EXISTS {self.log_name} (
@@ -255,6 +263,14 @@ COMMENT 'Ingest requests routed from the bus log, one row per request'""",
         nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields if f.name != "dtref"]
         store(empty.select(*nothing, "dtref", F.col("file_name").alias("_file")))
 
+    def forget_files(self, names: DataFrame, months: Iterable[int]) -> None:
+        """Drop the record of which landing ``names`` (file_name) of ``months`` hold."""
+        state = self.file_state(months).checkpoint(eager=True)
+        left = state.join(names, "file_name", "left_anti").select(*state.columns)
+        self._dynamic_overwrite(left, self.files_name)
+        for month in sorted({r[0] for r in state.select("dtref").distinct().collect()} - {r[0] for r in left.select("dtref").distinct().collect()}):
+            self._static_overwrite(state.limit(0), self.files_name, f"dtref={month}", state.columns[:-1])
+
     def write_curated(
         self, rides: DataFrame, months: Iterable[int], mode: str = "overwrite"
     ) -> list[int]:
@@ -287,6 +303,14 @@ COMMENT 'Ingest requests routed from the bus log, one row per request'""",
         self._dynamic_overwrite(chosen.hint("rebalance", "dtref"), self.curated_name)
         return months
 
+    def point_curated(self, places: dict[int, str]) -> None:
+        """Let readers find each month's rides in its given folder, one month after the other."""
+        for month, location in sorted(places.items()):
+            make_folder(self.spark, location)  # a month without rides has none yet
+            spec = f"PARTITION (dtref={parse_month(month)})"
+            self.spark.sql(f"ALTER TABLE {self.curated_name} ADD IF NOT EXISTS {spec} LOCATION {_quote(location)}")
+            self.spark.sql(f"ALTER TABLE {self.curated_name} {spec} SET LOCATION {_quote(location)}")
+
     def clear_curated(self, months: Iterable[int]) -> None:
         """Empty the listed curated months that exist."""
         existing = set(self.curated_partition_months())

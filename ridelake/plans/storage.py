@@ -38,6 +38,12 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if it is missing."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def write_once(rows: DataFrame, path: str) -> None:
     """Store a batch's few rows as one file in ``path``, unless it already holds them.
 

@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
 
 ROUNDED = {"avg_total_by_month", "avg_passengers_by_hour", "avg_passengers_by_month_hour",
-           "monthly_totals_from_arrivals", "monthly_totals_history"}
+           "monthly_totals_from_arrivals", "monthly_totals_history", "publish_recurated_months", "repair_missed_landings"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
