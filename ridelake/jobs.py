@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import deliveries as landing
 from ridelake.operators import reports
 from ridelake.operators.conform import conform_trips
+from ridelake.operators.expected import expected_totals as _expected_totals
 from ridelake.operators.fleet import peak_rides_by_day as _peak_rides
 from ridelake.operators.history import monthly_totals_history as _totals_history
 from ridelake.operators.landing_keys import plan_landing_keys as _plan_landing_keys
@@ -40,6 +41,8 @@ from ridelake.sources import LakeSources
 REPORT_MONTH = 202305
 # Landings before this instant form the first wave of an upsert.
 SECOND_WAVE_FROM = "2024-07-01 00:00:00"
+# Trips from this month on are judged by those of the months before.
+JUDGED_FROM = 202407
 # Month curated again after the second wave of a kept lake.
 RECURATED_MONTH = 202403
 
@@ -301,6 +304,15 @@ def peak_rides_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return _peak_rides(_rides(spark, data_dir))
 
 
+def expected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each later trip should have cost, learned from earlier months, to find mistaken charges."""
+    raw = _raw_inputs(spark, data_dir)
+    month = F.col("dtref")
+    return _expected_totals(raw.where(month < JUDGED_FROM), raw.where(month >= JUDGED_FROM)).select(
+        "dtref", "src_file", "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount", "expected_total"
+    )
+
+
 def out_of_month_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per month whose pickup is missing or in another month."""
     return reports.out_of_month_rides(_rides(spark, data_dir))
