@@ -8,7 +8,6 @@ the smallest total wins.  A narrow margin marks the answer as not accepted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,13 +29,13 @@ LEAST_MARGIN = 0.01
 HALVING_BYTES = 3  # a language this much larger counts as half as likely
 FOLDS, HELD_OUT_FOLD = 5, 0
 
-LETTER = re.compile(r"[^\W\d_]")
-
 
 def sample_texts(docs: DataFrame, text_col: str, lang_col: str) -> dict[str, bytes]:
     """A dictionary's content for each language: ``SAMPLE_TEXTS`` different texts, picked by hash.
 
-    The language with the most documents comes first.
+    The language with the most documents comes first.  Longer texts give
+    ``SAMPLE_CHARS`` characters from a place that the hash decides, so that what
+    many texts begin with does not stand for the language.
     Only hashes are ranked; the texts of the few chosen hashes are fetched after.
     """
     known = docs.select(
@@ -47,9 +46,10 @@ def sample_texts(docs: DataFrame, text_col: str, lang_col: str) -> dict[str, byt
         known.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_TEXTS).drop("place")
     )
+    start = 1 + F.pmod("hash", F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1)))
     rows = (
         known.join(F.broadcast(chosen), ["lang", "hash"])
-        .groupBy("lang", "hash").agg(F.first(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
+        .groupBy("lang", "hash").agg(F.first(F.substr("text", start.cast("int"), F.lit(SAMPLE_CHARS))).alias("text"))
         .orderBy("lang", "hash").collect()
     )
     sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
@@ -86,7 +86,7 @@ def identify(docs: DataFrame, samples: dict[str, bytes], text_col: str = "text")
         for batch in batches:
             found = []
             for text in batch:
-                if not langs or text is None or not LETTER.search(text):
+                if not langs or text is None or not any(map(str.isalpha, text)):
                     found.append((UNDETERMINED, 0.0, False))
                     continue
                 sizes = compressed_sizes(text, compressors)
