@@ -78,7 +78,8 @@ def ingest_landings(
     landing_order: Sequence[str] = LANDING_ORDER,
     before_write: Callable[[DataFrame, DataFrame], None] | None = None,
     even_if_older: bool = False,
-) -> DataFrame:
+    store_status: Callable[[DataFrame], None] | None = None,
+) -> DataFrame | None:
     """Ingest a batch of landings into ``lake``'s raw table.
 
     ``landings`` has the deliveries columns (delivery_id, bucket,
@@ -98,7 +99,8 @@ def ingest_landings(
     landings of a file name is the newer one.  ``before_write`` is called with
     the landings that replace files and with their rows, while the raw table
     still holds the earlier ones.  ``even_if_older`` lets a landing replace a
-    newer one that the table holds, to repair it.
+    newer one that the table holds, to repair it.  ``store_status`` takes the
+    status rows in place of the lake's ingest log; nothing is returned then.
     """
     spark = lake.spark
     batch_id = batch_id or uuid.uuid4().hex
@@ -189,6 +191,9 @@ def ingest_landings(
         F.coalesce(F.col("_won"), F.lit(False)).alias("current"),
         F.lit(batch_id).alias("batch_id"),
     )
+    if store_status:
+        store_status(status)
+        return None
     lake._dynamic_overwrite(status, lake.log_name)
     return lake.ingest_log().where(F.col("batch_id") == F.lit(batch_id))
 

@@ -12,6 +12,7 @@ from ridelake.streaming.streams import (
     start_fetch_stream,
     start_ingest_stream,
     start_landing_stream,
+    start_log_follower,
     start_requests_ingest_stream,
     start_route_stream,
     start_writes_ingest_stream,
@@ -23,6 +24,7 @@ __all__ = [
     "start_fetch_stream",
     "start_ingest_stream",
     "start_landing_stream",
+    "start_log_follower",
     "start_requests_ingest_stream",
     "start_route_stream",
     "start_writes_ingest_stream",

@@ -7,6 +7,7 @@
 * :func:`start_route_stream` appends routed ingest requests to a sink.
 * :func:`start_fetch_stream` lands the files that download requests name.
 * :func:`start_writes_ingest_stream` ingests every write to a landing area.
+* :func:`start_log_follower` follows a log of ingested files while it is compacted.
 * :func:`start_curate_stream` re-curates every month a change names, from a
   stream of changes (the ingest log, or catalog partition events).
 
@@ -30,6 +31,7 @@ from ridelake.plans.curate import curate_months
 from ridelake.plans.downloads import LandingArea, ingest_writes
 from ridelake.plans.ingest import ingest_landings
 from ridelake.plans.lake import Lake
+from ridelake.plans.status_log import FollowedRows, StatusLog
 
 Layouts = Callable[[SparkSession], Sequence[DataFrame]]
 Tables = Callable[[SparkSession], DataFrame]
@@ -54,19 +56,24 @@ def start_ingest_stream(
     checkpoint: str,
     available_now: bool = False,
     name: str | None = None,
+    log: StatusLog | None = None,
 ) -> StreamingQuery:
     """Ingest each micro-batch of announced landings as the batch ingest does.
 
     ``landings`` is a streaming DataFrame of deliveries rows;
     ``trip_layouts(session)`` gives the trip-row tables of each layout.  A
     file name's newest landing wins across batches, so a late-arriving older
-    landing never replaces newer rows.
+    landing never replaces newer rows.  With ``log``, which no other stream
+    may write to, status rows go there and not to the lake's ingest log.
     """
     tag = _tag(checkpoint)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        ingest_landings(lake.with_session(session), batch, trip_layouts(session), batch_id=f"{tag}-{epoch_id}")
+        store = (lambda status: log.with_session(session).add(status, epoch_id)) if log else None
+        ingest_landings(
+            lake.with_session(session), batch, trip_layouts(session), batch_id=f"{tag}-{epoch_id}", store_status=store
+        )
 
     return _start(landings, handle, checkpoint, available_now, name)
 
@@ -231,6 +238,23 @@ def ingest_log_changes(lake: Lake, spark: SparkSession) -> DataFrame:
     )
 
 
+def start_log_follower(
+    log: StatusLog,
+    folder: str,
+    checkpoint: str,
+    available_now: bool = False,
+    max_parts: int | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Write each file that ingest accepted to ``folder`` exactly once, while ``log`` is compacted."""
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        FollowedRows(batch.sparkSession, folder).add(batch, epoch_id)
+
+    accepted = log.follow(log.spark, max_parts).where(F.col("status") == 200)
+    return _start(accepted, handle, checkpoint, available_now, name)
+
+
 def catalog_event_changes(catalog_log: DataFrame, config=None) -> DataFrame:
     """Stream of months named by partition-created catalog events."""
     months = partition_created_months(catalog_log) if config is None else partition_created_months(catalog_log, config)
