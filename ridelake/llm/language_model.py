@@ -2,17 +2,15 @@
 
 A text is coded as its lower-case words, each closed by a space, and an end
 mark.  Every byte is coded as eight binary decisions, and every decision is
-predicted from the bytes before it in the word.  For each context of 0 to
-``DEPTH`` bytes the Krichevsky-Trofimov estimate (ones + 1/2) / (all + 1) is
-kept.  Context-tree weighting mixes them: a context's weight is how well its own
-estimate explains the training text against that of all longer contexts
-together, so frequent contexts are trusted and rare ones fall back on shorter.
-
-Contexts end at the start of a word, so a word has the same code length wherever
-it stands.  It is worked out once for each distinct word, and a text's score is
-the sum over its words.  Above all contexts stands the word as a whole: its own
-frequency in training is mixed in, with the weight of all words seen before
-(one less the share of words seen once, as Good and Turing put it).
+predicted from the bytes before it, those of earlier words included.  For each
+context of 0 to ``DEPTH`` bytes the Krichevsky-Trofimov estimate
+(ones + 1/2) / (all + 1) is kept.  Context-tree weighting mixes them: a
+context's weight is how well its own estimate explains the training text against
+that of all longer contexts together, so frequent contexts are trusted and rare
+ones fall back on shorter.
+
+A gram is a byte with the ``DEPTH`` bytes before it.  Each distinct gram's cost
+is worked out once, and a text's score is the sum over its grams.
 """
 
 from __future__ import annotations
@@ -28,17 +26,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.texts import documents, in_fold, keep, slices, words
+from ridelake.llm.texts import documents, groups_of, in_fold, keep, slices, words
 
 DEPTH = 5  # bytes of the longest context
-TOP = 2  # bytes of the contexts whose trees are worked out apart from each other
+MIDDLE, TOP = 4, 2  # bytes of the contexts that split the tree: no task holds more than what lies between two of them
 SPACE, END = b" ", b"\n"  # neither is part of a word
 # Words that hold at least one in so many tokens are looked up in each task; there can be no more than this.
 FREQUENT_WORDS = 1 << 17
-BROADCAST_ENTRIES = 4_000_000  # largest context tree sent to the tasks (16 bytes each); a larger one is joined
+SENT_GRAMS = 4_000_000  # most grams whose costs are sent to the tasks (16 bytes each), the most frequent first; others are joined
 WORDS_AT_ONCE = 300_000
 GRAMS_AT_ONCE = 2_000_000
-TEXT_BYTES_AT_ONCE = 1 << 20  # of the texts whose words a task looks up together
+TEXT_BYTES_AT_ONCE = 1 << 20  # of the texts that a task codes together
 FOLDS, HELD_OUT_FOLD = 5, 1
 
 
@@ -56,79 +54,104 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - math.log(math.pi) - log_gamma(zeros + ones + 1)
 
 
-def grams(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's bytes with the ``DEPTH`` before them, as numbers, and the place of their token."""
-    coded = [t if t == END else t + SPACE for t in tokens]
-    lengths = np.array([len(c) for c in coded])
-    data = np.frombuffer(SPACE * DEPTH + (SPACE * DEPTH).join(coded), dtype=np.uint8).astype(np.int64)
+def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of some texts (lists of words) as numbers, in order, and how many each text has."""
+    coded = [SPACE.join([*text, END]) for text in texts]
+    lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+    before = SPACE * DEPTH
+    data = np.frombuffer(before + before.join(coded), dtype=np.uint8)
     numbers = np.zeros(len(data) - DEPTH, np.int64)
     for i in range(DEPTH + 1):
-        numbers = numbers << 8 | data[i : len(data) - DEPTH + i]
-    starts = np.cumsum(lengths + DEPTH) - lengths - DEPTH
-    owner = np.repeat(np.arange(len(tokens)), lengths)
-    places = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(starts, lengths)
-    return numbers[places], owner
+        numbers <<= 8
+        numbers |= data[i : len(data) - DEPTH + i]
+    coding = np.ones(len(numbers), bool)
+    ends = np.cumsum(lengths + DEPTH)[:-1] - DEPTH
+    coding[(ends[:, None] + np.arange(DEPTH)).ravel()] = False
+    return numbers[coding], lengths
 
 
 class ContextTree:
-    """The part of the tree below some contexts of ``first`` bytes, from numbered grams and their counts."""
+    """Contexts of ``depth`` bytes, each with its decisions, and all shorter ones down to ``first`` bytes.
 
-    def __init__(self, numbers: np.ndarray, counts: np.ndarray, first: int = TOP, depth: int = DEPTH):
-        self.numbers, self.first, self.depth = numbers, first, depth
-        byte, context = numbers & 255, numbers >> 8
-        bits = np.arange(8)
-        self.bit = (byte[:, None] >> (7 - bits)) & 1
-        node = (1 << bits) | (byte[:, None] >> (8 - bits))  # the decisions made so far within the byte
-        ids, place = np.unique((context[:, None] << 8 | node).ravel(), return_inverse=True)
-        self.leaf = place.reshape(-1, 8)
-        weights = np.repeat(counts.astype(float), 8)
-        ones = np.bincount(place, weights * self.bit.ravel(), len(ids))
-        zeros = np.bincount(place, weights, len(ids)) - ones
-        self.levels = [(ids, zeros, ones, log_estimate(zeros, ones), None)]
-        self.up(first)
-
-    def up(self, first: int) -> None:
-        """Add the levels of shorter contexts, down to ``first`` bytes: ids, counts, log-weights, each child's place."""
-        for length in range(self.depth - 1, first - 1, -1):
-            ids, zeros, ones, weighted, _ = self.levels[-1]
+    An id is a context's bytes and, in the last byte, the decisions made so far
+    within the coded byte.  Each level holds ids, zeros, ones, log-weights and
+    the place of every id's parent in the next level.
+    """
+
+    def __init__(self, ids: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray, depth: int, first: int):
+        self.levels = [(ids, zeros, ones, weighted, None)]
+        for length in range(depth - 1, first - 1, -1):
             shorter, parent = np.unique((ids >> 8 & (1 << 8 * length) - 1) << 8 | ids & 255, return_inverse=True)
             zeros, ones, below = (np.bincount(parent, x, len(shorter)) for x in (zeros, ones, weighted))
-            mixed = np.logaddexp(log_estimate(zeros, ones), below) - math.log(2)
-            self.levels.append((shorter, zeros, ones, mixed, parent))
+            ids, weighted = shorter, np.logaddexp(log_estimate(zeros, ones), below) - math.log(2)
+            self.levels[-1] = (*self.levels[-1][:4], parent)
+            self.levels.append((ids, zeros, ones, weighted, None))
 
-    def down(self, one: np.ndarray, rest: np.ndarray) -> np.ndarray:
-        """Probability of a one at each decision of the longest contexts.
+    def shares(self, one: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What all shorter contexts give to a one at each of the longest, and the weight that they leave.
 
-        ``one`` and ``rest`` are, at the shortest contexts, the probability that
-        still shorter ones give to a one and the weight they leave.
+        ``one`` and ``rest`` are the same at the shortest contexts.
         """
-        for k in range(len(self.levels) - 1, -1, -1):
+        for k in range(len(self.levels) - 1, 0, -1):
             _, zeros, ones, weighted, _ = self.levels[k]
-            own = np.exp(log_estimate(zeros, ones) - math.log(2) - weighted) if k else 1.0
-            one = one + rest * own * (ones + 0.5) / (zeros + ones + 1)
-            rest = rest * (1 - own)
-            if k:
-                parent = self.levels[k][4]
-                one, rest = one[parent], rest[parent]
-        return one
-
-    def code_lengths(self, one: np.ndarray) -> np.ndarray:
-        """log10 probability of each gram's last byte after the others."""
-        chance = one[self.leaf]
+            own = np.exp(log_estimate(zeros, ones) - math.log(2) - weighted)
+            parent = self.levels[k - 1][4]
+            one, rest = (one + rest * own * (ones + 0.5) / (zeros + ones + 1))[parent], (rest * (1 - own))[parent]
+        return one, rest
+
+
+class Leaves:
+    """The decisions in which numbered grams, seen so many times, code their last byte after the longest contexts."""
+
+    def __init__(self, numbers: np.ndarray, counts: np.ndarray):
+        byte, context = numbers & 255, numbers >> 8
+        bits = np.arange(8)
+        self.bit = (byte[:, None] >> (7 - bits)) & 1
+        node = (1 << bits) | (byte[:, None] >> (8 - bits))
+        self.ids, place = np.unique((context[:, None] << 8 | node).ravel(), return_inverse=True)
+        self.place = place.reshape(-1, 8)
+        times = np.repeat(counts.astype(float), 8)
+        self.ones = np.bincount(place.ravel(), times * self.bit.ravel(), len(self.ids))
+        self.zeros = np.bincount(place.ravel(), times, len(self.ids)) - self.ones
+
+    def tree(self) -> ContextTree:
+        return ContextTree(self.ids, self.zeros, self.ones, log_estimate(self.zeros, self.ones), DEPTH, MIDDLE)
+
+    def costs(self, one: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """log10 probability of each gram's last byte, given the shares of shorter contexts."""
+        chance = (one + rest * (self.ones + 0.5) / (self.zeros + self.ones + 1))[self.place]
         return np.log10(np.where(self.bit == 1, chance, 1 - chance)).sum(axis=1)
 
 
-def top_levels(ids: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What contexts shorter than ``TOP`` bytes give to a one at each of the ids, and the weight they leave."""
-    tree = ContextTree.__new__(ContextTree)
-    tree.depth, tree.levels = TOP, [(ids, zeros, ones, weighted, None)]
-    tree.up(0)
-    one = np.zeros(len(tree.levels[-1][0]))
-    rest = np.ones_like(one)
-    for _, zeros, ones, mixed, parent in tree.levels[:0:-1]:
-        own = np.exp(log_estimate(zeros, ones) - math.log(2) - mixed)
-        one, rest = (one + rest * own * (ones + 0.5) / (zeros + ones + 1))[parent], (rest * (1 - own))[parent]
-    return one, rest
+class GramCosts:
+    """Costs of grams by number, found by hashing."""
+
+    def __init__(self, numbers: np.ndarray, costs: np.ndarray):
+        self.shift = np.uint64(64 - max(1, len(numbers)).bit_length())
+        slots = self.slots(numbers)
+        order = np.argsort(slots, kind="stable")
+        self.numbers, self.costs = np.append(numbers[order], -1), np.append(costs[order], 0.0).astype(np.float32)
+        size = 1 << 64 - int(self.shift)
+        self.starts = np.searchsorted(slots[order], np.arange(size)).astype(np.int32)
+        self.longest = int(np.bincount(slots).max()) if len(slots) else 0
+
+    def slots(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def find(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each number, 0 where it is unknown, and the places of the unknown."""
+        at = self.starts[self.slots(numbers)]
+        costs = self.costs[at].astype(float)
+        left = np.flatnonzero(self.numbers[at] != numbers)
+        costs[left] = 0.0
+        for step in range(1, self.longest):
+            if not len(left):
+                break
+            place = np.minimum(at[left] + step, len(self.numbers) - 1)
+            found = self.numbers[place] == numbers[left]
+            costs[left[found]] = self.costs[place[found]]
+            left = left[~found]
+        return costs, left
 
 
 def count_words(docs: DataFrame, training: Column, text_col: str) -> DataFrame:
@@ -160,151 +183,186 @@ def count_words(docs: DataFrame, training: Column, text_col: str) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("train").alias("train"), F.sum("total").alias("total"))
 
 
-def context_tree(vocabulary: DataFrame) -> DataFrame:
-    """log10 probability of every gram in the vocabulary (columns gram, cost).
+def count_grams(docs: DataFrame, training: Column, text_col: str) -> DataFrame:
+    """Per gram: how often it occurs in the training texts and in all (columns gram, train, total)."""
+    counted = pa.schema([("gram", pa.int64()), ("train", pa.int64()), ("total", pa.int64())])
 
-    Grams of words outside the training texts count zero, which leaves all
-    estimates as they are, so that every word finds its grams.  Subtrees of
-    ``TOP``-byte contexts are worked out in parallel; only their roots, at most
-    65,536 contexts, pass through the driver to weigh the shorter contexts.
-    """
+    def merge(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        marked, place = np.unique(np.concatenate([m for m, _ in held]), return_inverse=True)
+        return marked, np.bincount(place, np.concatenate([n for _, n in held]), len(marked)).astype(np.int64)
 
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def out(marked: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(marked >> 1), pa.array(times * (marked & 1)), pa.array(times)], schema=counted)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in slices(batches, "text", 4 * TEXT_BYTES_AT_ONCE):
+            numbers, lengths = grams([words(text) for text in batch["text"].to_pylist()])
+            learned = np.array([bool(x) for x in batch["training"].to_pylist()], dtype=np.int64)
+            marked = np.sort(numbers << 1 | np.repeat(learned, lengths))
+            starts = np.flatnonzero(np.diff(marked, prepend=-1))
+            held.append((marked[starts], np.diff(starts, append=len(marked))))
+            if sum(len(m) for m, _ in held) > GRAMS_AT_ONCE:
+                held = [merge(held)]
+                if len(held[0][0]) > GRAMS_AT_ONCE // 2:
+                    yield out(*held.pop())
+        if held:
+            yield out(*merge(held))
 
-        def out() -> pd.DataFrame:
-            numbers, place = np.unique(np.concatenate([n for n, _ in held]), return_inverse=True)
-            return pd.DataFrame({"gram": numbers, "count": np.bincount(place, np.concatenate([c for _, c in held])).astype(np.int64)})
+    slim = docs.select(F.col(text_col).alias("text"), training.alias("training"))
+    counts = slim.mapInArrow(count, "gram long, train long, total long")
+    return counts.groupBy("gram").agg(F.sum("train").alias("train"), F.sum("total").alias("total"))
 
-        for batch in batches:
-            if len(batch):
-                numbers, owner = grams([bytes(t) for t in batch["token"]])
-                held.append((numbers, batch["train"].to_numpy()[owner]))
-                if sum(len(n) for n, _ in held) > GRAMS_AT_ONCE:
-                    yield out()
-                    held.clear()
-        if held:
-            yield out()
-
-    counted = vocabulary.select("token", "train").mapInPandas(spell, "gram long, count long")
-    counted = keep(counted.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
-    trees = counted.repartition(F.shiftright("gram", 8).bitwiseAND((1 << 8 * TOP) - 1))
-
-    def roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"gram": [], "count": []}, dtype=np.int64), *batches])
-        if len(rows):
-            ids, zeros, ones, weighted, _ = ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy()).levels[-1]
-            yield pd.DataFrame({"id": ids, "zeros": zeros, "ones": ones, "weighted": weighted})
-
-    top = trees.mapInPandas(roots, "id long, zeros double, ones double, weighted double").toArrow().to_pandas().sort_values("id")
-    ids = top["id"].to_numpy(dtype=np.int64)
-    one, rest = top_levels(ids, *(top[c].to_numpy(dtype=float) for c in ("zeros", "ones", "weighted")))
-
-    def costs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"gram": [], "count": []}, dtype=np.int64), *batches])
-        if len(rows):
-            tree = ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy())
-            at = np.searchsorted(ids, tree.levels[-1][0])
-            yield pd.DataFrame({"gram": tree.numbers, "cost": tree.code_lengths(tree.down(one[at], rest[at]))})
 
-    return trees.mapInPandas(costs, "gram long, cost double")
+def context_tree(counted: DataFrame) -> DataFrame:
+    """log10 probability of every counted gram (columns gram, cost).
+
+    Grams found outside the training texts only count zero, which leaves all
+    estimates as they are.  The tree is worked out in three layers, each spread
+    over tasks by the context that its parts have in common; only contexts of
+    ``TOP`` bytes, at most 65,536, pass through the driver.
+    """
 
+    def last(column: str, length: int) -> Column:
+        return F.shiftright(column, 8).bitwiseAND((1 << 8 * length) - 1).alias("context")
 
-def word_costs(vocabulary: DataFrame, tree: DataFrame, most: int = BROADCAST_ENTRIES) -> DataFrame:
-    """``vocabulary`` with cost, the log10 probability of each token's bytes."""
-    if tree.count() <= most:
-        model = tree.toArrow().to_pandas().sort_values("gram")
-        known, cost = model["gram"].to_numpy(), model["cost"].to_numpy()
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.repartition("context").sortWithinPartitions("context")
 
-        @F.pandas_udf("double")
-        def total(tokens: pd.Series) -> pd.Series:
-            if not len(tokens):
-                return pd.Series([], dtype=float)
-            numbers, owner = grams([bytes(t) for t in tokens])
-            return pd.Series(np.bincount(owner, cost[np.searchsorted(known, numbers)], len(tokens)))
+    def nodes(tree: ContextTree) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("id", "zeros", "ones", "weighted"), tree.levels[-1], strict=False)))
 
-        return vocabulary.withColumn("cost", total("token"))
+    def inner(rows: pd.DataFrame, depth: int, first: int) -> ContextTree:
+        return ContextTree(*(rows[c].to_numpy() for c in ("id", "zeros", "ones", "weighted")), depth, first)
 
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                numbers, owner = grams([bytes(t) for t in batch["token"]])
-                yield pd.DataFrame({"token": batch["token"].to_numpy()[owner], "gram": numbers})
+    def lower(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in groups_of(batches, "context"):
+            yield nodes(Leaves(rows["gram"].to_numpy(), rows["train"].to_numpy()).tree())
 
-    spelled = vocabulary.select("token").mapInPandas(spell, "token binary, gram long")
-    return vocabulary.join(spelled.join(tree, "gram").groupBy("token").agg(F.sum("cost").alias("cost")), "token")
+    def upper(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in groups_of(batches, "context"):
+            yield nodes(inner(rows, MIDDLE, TOP))
 
+    node = "id long, zeros double, ones double, weighted double"
+    leaves = counted.select(last("gram", MIDDLE), "gram", "train")
+    middle = keep(spread(leaves).mapInPandas(lower, node), "contexts")
+    parts = spread(middle.select(last("id", TOP), "*"))
+    top = parts.mapInPandas(upper, node).toArrow().to_pandas().sort_values("id")
+    ids, root = top["id"].to_numpy(), inner(top, TOP, 0)
+    one, rest = root.shares(np.zeros(len(root.levels[-1][0])), np.ones(len(root.levels[-1][0])))
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in groups_of(batches, "context"):
+            tree = inner(rows, MIDDLE, TOP)
+            at = np.searchsorted(ids, tree.levels[-1][0])
+            given, left = tree.shares(one[at], rest[at])
+            yield pd.DataFrame({"id": rows["id"], "one": given, "rest": left})
+
+    def price(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in groups_of(batches, "context"):
+            found, shared = rows[rows["one"].isna()], rows[rows["one"].notna()].sort_values("gram")
+            leaf = Leaves(found["gram"].to_numpy(), found["train"].to_numpy())
+            tree = leaf.tree()
+            at = np.searchsorted(shared["gram"].to_numpy(), tree.levels[-1][0])
+            costs = leaf.costs(*tree.shares(shared["one"].to_numpy()[at], shared["rest"].to_numpy()[at]))
+            yield pd.DataFrame({"gram": found["gram"], "cost": costs})
+
+    shares = parts.mapInPandas(share, "id long, one double, rest double").select(
+        last("id", MIDDLE), F.col("id").alias("gram"), F.lit(0).cast("long").alias("train"), "one", "rest"
+    )
+    return spread(leaves.unionByName(shares, allowMissingColumns=True)).mapInPandas(price, "gram long, cost double")
+
+
+def sent_from(costs: DataFrame, most: int) -> int:
+    """The least total, a power of two, from which on there are at most ``most`` grams."""
+    power = F.length(F.bin("total")) - 1
+    sizes = dict(costs.groupBy(power.alias("power")).count().collect())
+    least, held = 1 + max(sizes, default=0), 0
+    while least and held + sizes.get(least - 1, 0) <= most:
+        least -= 1
+        held += sizes.get(least, 0)
+    return 1 << least
+
+
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", sent_grams: int = SENT_GRAMS) -> DataFrame:
     """Log10 probabilities of every row's whole text, learned from the rows where ``training`` is true.
 
     Columns: the id; n_tokens, words and one end mark; n_known, those tokens
     that occur in training; train_tokens; base_score by word frequencies alone;
     score by the context tree; and bits_per_byte, its code length.  Null and
     empty texts are a lone end mark; repeated rows each give a row; with no
-    training row every estimate is 1/2.  Other columns are ignored.
+    training row every estimate is 1/2.  Other columns are ignored.  Costs of
+    the ``sent_grams`` most frequent grams are looked up in each task.
     """
     vocabulary = keep(count_words(docs, training, text_col), "words")
-    n_train, n_distinct, n_once, n_all = vocabulary.agg(
-        F.coalesce(F.sum("train"), F.lit(0)), F.count(F.when(F.col("train") > 0, 1)),
-        F.count(F.when(F.col("train") == 1, 1)), F.coalesce(F.sum("total"), F.lit(0)),
+    n_train, n_distinct, n_all = vocabulary.agg(
+        F.coalesce(F.sum("train"), F.lit(0)), F.count(F.when(F.col("train") > 0, 1)), F.coalesce(F.sum("total"), F.lit(0))
     ).first()
-    tree = keep(context_tree(vocabulary), "tree")
     base = F.log10((F.col("train") + 0.5) / (n_train + 0.5 * (n_distinct + 1)))
-    seen = 1 - (n_once + 1) / (n_train + 1)
-    whole = seen * F.col("train") / max(n_train, 1)
-    mixed = F.log10(whole + (1 - seen) * F.pow(F.lit(10.0), "cost"))
-    # The cost of a very long word is below the smallest number a power can give.
-    cost = F.when((F.col("cost") < -250) & (F.col("train") == 0), F.col("cost") + math.log10(1 - seen)).otherwise(mixed)
-    priced = keep(word_costs(vocabulary, tree).withColumn("base", base).withColumn("cost", cost), "costs")
+    priced = vocabulary.select("token", "total", (F.col("train") > 0).cast("long").alias("seen"), base.alias("base"))
     frequent = F.col("total") * FREQUENT_WORDS >= n_all
-    known = priced.where(frequent).select("token", "train", "base", "cost").toArrow().to_pandas()
+    known = priced.where(frequent).toArrow().to_pandas()
     places = {bytes(t): i for i, t in enumerate(known["token"])}
-    values = known[["base", "cost"]].to_numpy(dtype=float), (known["train"] > 0).to_numpy(dtype=np.int64)
-    names = ["row", "id", "token", "n_tokens", "n_bytes", "n_known", "base_score", "score"]
+    # The last entry stands for words that are not sent.
+    seen, bases = np.append(known["seen"].to_numpy(np.int64), 0), np.append(known["base"].to_numpy(float), 0.0)
+
+    counted = keep(count_grams(docs, training, text_col), "grams")
+    costs = keep(context_tree(counted), "costs")
+    least = sent_from(counted, sent_grams)
+    if least > 1:
+        costs = keep(costs.join(counted.select("gram", "total"), "gram"), "costs")
+    sent = (costs.where(F.col("total") >= least) if least > 1 else costs).select("gram", "cost").toArrow()
+    table = GramCosts(sent["gram"].to_numpy(), sent["cost"].to_numpy())
+
+    names = ["row", "id", "token", "gram", "times", "n_tokens", "n_bytes", "n_known", "base_score", "score"]
     numbered = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
     )
 
+    def left(row: np.ndarray, whole: list[np.ndarray], id_type: pa.DataType, token: pa.Array, gram: pa.Array, times: pa.Array) -> pa.RecordBatch:
+        nothing = [pa.nulls(len(row), pa.array(column).type) for column in whole]
+        return pa.RecordBatch.from_arrays([pa.array(row), pa.nulls(len(row), id_type), token, gram, times, *nothing], names)
+
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, in_training = values
         for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
-            tokens, starts = [], []
-            for text in batch["text"].to_pylist():
-                starts.append(len(tokens))
-                tokens += words(text)
-                tokens.append(END)
+            rows, id_type = batch["row"].to_numpy(), batch["id"].type
+            texts = [words(text) for text in batch["text"].to_pylist()]
+            tokens = [token for text in texts for token in (*text, END)]
+            n = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
             at = np.fromiter(map(places.get, tokens, repeat(-1)), np.int64, len(tokens))
-            found = at >= 0
-            each = np.where(found[:, None], sums[at], 0.0) if len(sums) else np.zeros((len(tokens), 2))
-            seen = np.where(found, in_training[at], 0) if len(sums) else np.zeros(len(tokens), np.int64)
-            sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1
-            totals = np.add.reduceat(each, starts)
-            n = np.diff([*starts, len(tokens)])
-            rows = batch["row"].to_numpy()
-            whole = [n, np.add.reduceat(sizes, starts), np.add.reduceat(seen, starts), totals[:, 0], totals[:, 1]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["id"], pa.nulls(len(rows), pa.binary()), *map(pa.array, whole)], names
-            )
-            rare = np.flatnonzero(~found)
-            blank = [pa.nulls(len(rare), pa.array(column).type) for column in whole]
-            words_left = pa.array([tokens[i] for i in rare], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(rows, n)[rare]), pa.nulls(len(rare), batch["id"].type), words_left, *blank], names
-            )
+            numbers, lengths = grams(texts)
+            cost, unknown = table.find(numbers)
+            starts = np.cumsum(n) - n
+            whole = [n, lengths, np.add.reduceat(seen[at], starts), np.add.reduceat(bases[at], starts)]
+            whole.append(np.add.reduceat(cost, np.cumsum(lengths) - lengths))
+
+            nothing = [pa.nulls(len(rows), kind) for kind in (pa.binary(), pa.int64(), pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], *nothing, *map(pa.array, whole)], names)
+            rare = np.flatnonzero(at < 0)
+            word = pa.array([tokens[i] for i in rare], pa.binary())
+            yield left(np.repeat(rows, n)[rare], whole, id_type, word, pa.nulls(len(rare), pa.int64()), pa.nulls(len(rare), pa.int64()))
+            if len(unknown):
+                found = np.stack([np.repeat(np.arange(len(rows)), lengths)[unknown], numbers[unknown]])
+                (row, gram), times = np.unique(found, axis=1, return_counts=True)
+                yield left(rows[row], whole, id_type, pa.nulls(len(row), pa.binary()), pa.array(gram), pa.array(times))
 
     id_type = numbered.schema["id"].dataType.simpleString()
     parts = numbered.mapInArrow(
         look_up,
-        f"row long, id {id_type}, token binary, n_tokens long, n_bytes long, n_known long, base_score double, score double",
+        f"row long, id {id_type}, token binary, gram long, times long, n_tokens long, n_bytes long, n_known long, "
+        "base_score double, score double",
     )
-    others = priced.where(~frequent).select("token", (F.col("train") > 0).cast("long").alias("seen"), "base", "cost")
-    sums = parts.join(others, "token", "left").groupBy("row").agg(
+    parts = parts.join(priced.where(~frequent).select("token", "seen", "base"), "token", "left")
+    if least > 1:
+        parts = parts.join(costs.where(F.col("total") < least).select("gram", "cost"), "gram", "left")
+    else:
+        parts = parts.withColumn("cost", F.lit(0.0))
+    sums = parts.groupBy("row").agg(
         F.max("id").alias(id_col),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.coalesce("n_known", "seen")).alias("n_known"),
         F.sum(F.coalesce("base_score", "base")).alias("base_score"),
-        F.sum(F.coalesce("score", "cost")).alias("score"),
+        F.sum(F.coalesce("score", F.col("cost") * F.col("times"))).alias("score"),
         F.sum("n_bytes").alias("n_bytes"),
     )
     return sums.select(

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.texts import keep
+from ridelake.llm.texts import groups_of, keep
 
 NEIGHBOURS = 32  # kept for each node of the graph
 SHOWN = 20  # neighbours, and as many reverse neighbours, that a node shows to each other in a round
@@ -30,35 +30,10 @@ LEAF = 640  # most vectors compared with each other in the first guess, on avera
 GUESSED = 12  # neighbours that a vector takes from each of its pivots
 EXPANDED, BEAM, STEPS = 32, 128, 5  # nodes that a query expands in a step, nodes it keeps, and steps
 ENTRIES = 24  # pivots that a query starts from, besides its own node
-ROWS_AT_ONCE = 50_000
 EVERY = 20  # queries are the rows with an id divisible by this
 FOUND = 20
 
 
-def runs(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    """Sorted rows in parts that hold whole groups of ``key``, with the place where each group starts."""
-    held, size = [], 0
-
-    def cut(rows: pd.DataFrame, end: int) -> tuple[pd.DataFrame, np.ndarray]:
-        keys = rows[key].to_numpy()[:end]
-        return rows.iloc[:end], np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-
-    for batch in batches:
-        if len(batch):
-            held.append(batch)
-            size += len(batch)
-            if size >= ROWS_AT_ONCE:
-                rows = pd.concat(held, ignore_index=True)
-                end = int(np.flatnonzero(rows[key].to_numpy() == rows[key].iloc[-1])[0])
-                if end:
-                    yield cut(rows, end)
-                held = [rows.iloc[end:]]
-                size = len(held[0])
-    if held:
-        rows = pd.concat(held, ignore_index=True)
-        yield cut(rows, len(rows))
-
-
 def introduce(grouped: DataFrame, key: str, most: int = NEIGHBOURS) -> DataFrame:
     """Compare all nodes of each group: columns node, other, score, for the ``most`` best that beat the node's worst neighbour.
 
@@ -66,7 +41,9 @@ def introduce(grouped: DataFrame, key: str, most: int = NEIGHBOURS) -> DataFrame
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, starts in runs(batches, key):
+        for rows in groups_of(batches, key):
+            keys = rows[key].to_numpy()
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
             sizes = np.diff([*starts, len(rows)])
             nodes, worst = rows["node"].to_numpy(), rows["worst"].to_numpy()
             vectors = np.frombuffer(b"".join(rows["vector"]), np.float16).reshape(len(rows), -1).astype(np.float32)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,24 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> I
             yield batch.slice(start, end - start)
 
 
+def groups_of(batches: Iterator[pd.DataFrame], key: str, rows_at_once: int = 50_000) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``key``, in parts of about ``rows_at_once`` or one group that hold whole groups."""
+    held, size = [], 0
+    for batch in batches:
+        if len(batch):
+            held.append(batch)
+            size += len(batch)
+            keys = batch[key].to_numpy()
+            if size >= rows_at_once and held[0][key].iloc[0] != keys[-1]:
+                rows = pd.concat(held, ignore_index=True)
+                end = int(np.flatnonzero(rows[key].to_numpy() == keys[-1])[0])
+                yield rows.iloc[:end]
+                held = [rows.iloc[end:]]
+                size = len(held[0])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 

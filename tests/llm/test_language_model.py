@@ -28,30 +28,37 @@ def _weighted(data, context, node):
     return np.logaddexp(own, sum(_weighted(data, c, node) for c in longer)) - math.log(2)
 
 
-def test_tree_matches_its_definition():
-    tokens, counts = [b"the", b"then", b"an", b"ant", lm.END, b"zz"], [5, 2, 7, 1, 9, 0]
-    numbers, owner = lm.grams(tokens)
-    grams, place = np.unique(numbers, return_inverse=True)
-    tree = lm.ContextTree(grams, np.bincount(place, np.array(counts)[owner]))
-    costs = tree.code_lengths(tree.down(*lm.top_levels(*tree.levels[-1][:4])))
-    data = []
-    for token, times in zip(tokens, counts, strict=True):
-        coded = b" " * lm.DEPTH + (token if token == lm.END else token + b" ")
-        data += [(coded[i - lm.DEPTH : i], coded[i], times) for i in range(lm.DEPTH, len(coded))]
-    for gram, cost in list(zip(grams, costs, strict=True))[::3]:
-        *context, byte = int(gram).to_bytes(lm.DEPTH + 1, "big")
-        nodes = [1 << j | byte >> (8 - j) for j in range(8)]
-        more = [*data, (bytes(context), byte, 1)]
-        expected = sum(_weighted(more, b"", n) - _weighted(data, b"", n) for n in nodes) / math.log(10)
-        assert math.isclose(cost, expected, abs_tol=1e-8)
-
-
-def test_costs_are_the_same_sent_or_joined(spark):
-    rows = [(w.encode(), n, n) for w, n in (("the", 9), ("river", 2), ("rivers", 0), ("é", 1))] + [(lm.END, 5, 6)]
-    vocabulary = spark.createDataFrame(rows, "token binary, train long, total long")
-    tree = lm.context_tree(vocabulary)
-    sent, joined = ({bytes(r.token): r.cost for r in lm.word_costs(vocabulary, tree, most).collect()} for most in (10**6, 0))
-    assert sent.keys() == joined.keys() and all(math.isclose(sent[w], joined[w]) for w in sent)
+def _coded(text):
+    coded = b" " * lm.DEPTH + b" ".join([*text.lower().encode().split(), lm.END])
+    return [(coded[i - lm.DEPTH : i], coded[i]) for i in range(lm.DEPTH, len(coded))]
+
+
+def test_scores_match_the_definition(spark):
+    texts = ["the ant and then", "an Ant", "then the end", "", "zz the é"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    data = [(*gram, 1) for text in texts[:3] for gram in _coded(text)]
+    expected = {}
+    for i, text in enumerate(texts):
+        total = 0.0
+        for context, byte in _coded(text):
+            more = [*data, (context, byte, 1)]
+            nodes = [1 << j | byte >> (8 - j) for j in range(8)]
+            total += sum(_weighted(more, b"", n) - _weighted(data, b"", n) for n in nodes) / math.log(10)
+        expected[i] = total
+    # With few costs sent to the tasks, the others are joined.
+    for sent in (lm.SENT_GRAMS, 5):
+        scores = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") < 3, sent_grams=sent).collect()}
+        assert scores.keys() == expected.keys()
+        assert all(math.isclose(scores[i], expected[i], rel_tol=1e-6) for i in expected)
+
+
+def test_costs_are_found_by_hashing():
+    numbers = np.unique(np.random.default_rng(1).integers(0, 1 << 48, 5_000))
+    table = lm.GramCosts(numbers[::2], -np.arange(len(numbers))[::2].astype(float))
+    costs, unknown = table.find(numbers)
+    assert unknown.tolist() == list(range(1, len(numbers), 2))
+    assert (costs == np.where(np.arange(len(numbers)) % 2, 0, -np.arange(len(numbers)))).all()
+    assert lm.GramCosts(numbers[:0], np.zeros(0)).find(numbers[:3])[1].tolist() == [0, 1, 2]
 
 
 def test_scores_of_odd_documents(odd_documents, no_documents):
@@ -77,3 +84,11 @@ def test_prose_costs_less_than_noise(spark):
     docs = spark.createDataFrame([*prose, (100, "the house and the river"), (101, "xqz jjkw vvp qqx wwz")], "doc_id long, text string")
     scores = {r.doc_id: r.bits_per_byte for r in lm.score_texts(docs, F.col("doc_id") < 100).collect()}
     assert scores[100] < 1.5 < 4 < scores[101]
+
+
+def test_word_order_matters(spark):
+    line = "the quiet man sold a small house by the river"
+    docs = [*((i, line) for i in range(20)), (100, line), (101, " ".join(sorted(line.split())))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in lm.score_texts(frame, F.col("doc_id") < 100).collect()}
+    assert scores[100] > scores[101] + 5
