@@ -16,13 +16,13 @@ def _expected(vectors, query, k):
     return sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:k]
 
 
-# Lengths that differ fourfold make inner products harder to follow on the graph; 0.86 was measured.
-@pytest.mark.parametrize(("shortest", "least"), [(1.0, 0.9), (0.25, 0.8)])
-def test_recall_with_copies(spark, shortest, least):
+@pytest.mark.parametrize(("shortest", "longest"), [(1.0, 1.0), (0.25, 1.0), (1.0, 10_000.0)])
+def test_recall_with_copies(spark, shortest, longest):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16))
     points = centres[draw.integers(0, 12, 1_500)] + draw.normal(size=(1_500, 16))
     points *= draw.uniform(shortest, 1, (1_500, 1)) / np.linalg.norm(points, axis=1, keepdims=True)
+    points[7] *= longest
     points[300:800] = points[300]  # a third of all rows are one vector
     vectors = {i: np.float32(p) for i, p in enumerate(points)}
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], SCHEMA)
@@ -33,7 +33,7 @@ def test_recall_with_copies(spark, shortest, least):
         assert [r[0] for r in rows] == list(range(1, 21))
         assert all(math.isclose(s, float(np.dot(np.float64(vectors[i]), np.float64(vectors[query]))), rel_tol=1e-9) for _, i, s in rows)
         hits += len({i for _, i, _ in rows} & {i for i, _ in _expected(vectors, query, 20)})
-    assert hits / (20 * len(queries)) >= least
+    assert hits / (20 * len(queries)) >= 0.9
 
 
 def test_few_and_odd_vectors(spark):
