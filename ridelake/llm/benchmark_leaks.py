@@ -13,13 +13,14 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.texts import documents
+from ridelake.llm.texts import documents, keep
 
 LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.8  # share of the five-word runs of question and of answer found in the document
@@ -58,25 +59,43 @@ class Postings:
     best: float
 
 
+@dataclass
+class Statistics:
+    """What the scores of a benchmark's items depend on besides their own words."""
+
+    items: int  # that hold a word
+    words: int
+    longest: int  # words of the longest item
+    found_in: Counter[bytes]  # items that hold a word
+
+    @staticmethod
+    def of(items: list[list[bytes]]) -> Statistics:
+        sizes = [len(words) for words in items]
+        return Statistics(len(items), sum(sizes), max(sizes, default=0), Counter(w for words in items for w in set(words)))
+
+
 class ItemIndex:
-    """Inverted index of benchmark items: (item id, text) pairs."""
+    """Inverted index of benchmark items: (item id, text) pairs, all of them or those of one shard.
+
+    ``statistics`` are those of the whole benchmark, by default of these items.
+    """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], statistics: Statistics | None = None):
         held = [(item, text, leak_words(text)) for item, text in items]
         held = [x for x in held if x[2]]
         self.ids = [x[0] for x in held]
         self.parts = [question_and_answer(x[1]) for x in held]
         counts = [Counter(x[2]) for x in held]
-        self.stride = max([64, *(len(x[2]) for x in held)])
-        found_in = Counter(word for count in counts for word in count)
-        mean = sum(len(x[2]) for x in held) / max(1, len(held))
+        known = statistics or Statistics.of([x[2] for x in held])
+        self.stride = max(64, known.longest)
+        found_in, mean = known.found_in, known.words / max(1, known.items)
         lists: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         self.rare: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         self.common: list[float] = []
         for i, count in enumerate(counts):
             length = K1 * (1 - B + B * sum(count.values()) / mean)
             impact = {
-                w: math.log(1 + (len(held) - found_in[w] + 0.5) / (found_in[w] + 0.5)) * n * (K1 + 1) / (n + length)
+                w: math.log(1 + (known.items - found_in[w] + 0.5) / (found_in[w] + 0.5)) * n * (K1 + 1) / (n + length)
                 for w, n in count.items()
             }
             total, common = sum(impact.values()), 0.0
@@ -175,23 +194,45 @@ def _search(index: ItemIndex):
     return search
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+def shard_statistics(items: DataFrame, shards: int) -> Iterator[tuple[DataFrame, Statistics]]:
+    """The items of each shard, with statistics of all items on the shard's words."""
+
+    @F.pandas_udf("size long, words array<binary>")
+    def split(texts: pd.Series) -> pd.DataFrame:
+        found = [leak_words(text) for text in texts]
+        return pd.DataFrame({"size": [len(words) for words in found], "words": [list(set(words)) for words in found]})
+
+    sharded = items.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
+    held = keep(sharded.withColumn("split", split("text")).select("shard", "split.*").where("size > 0"), "items")
+    n, words, longest = held.agg(F.count("size"), F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
+    each = held.select("shard", F.explode("words").alias("word")).groupBy("shard", "word").count()
+    found_in = each.groupBy("word").agg(F.sum("count").alias("items"), F.collect_list("shard").alias("shards"))
+    found_in = keep(found_in, "words")
+    for shard in range(shards):
+        here = found_in.where(F.array_contains("shards", F.lit(shard).cast("long"))).select("word", "items").toArrow()
+        counts = Counter(dict(zip(here["word"].to_pylist(), here["items"].to_pylist(), strict=True)))
+        yield sharded.where(F.col("shard") == shard), Statistics(n, words, longest, counts)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", shard_chars: int = SHARD_CHARS) -> DataFrame:
     """``docs`` with leaks: item_id, score, question_overlap and answer_overlap of each benchmark item found.
 
     ``benchmark`` has columns item_id and text; items without a word are never
     found, and repeated items are found once for each distinct text.  A null or
-    empty document has no leaks.  A benchmark of any size is indexed in shards of
-    about ``SHARD_CHARS`` characters, so what a task holds is bounded.
+    empty document has no leaks; repeated documents each keep their row, and a
+    column named leaks is replaced.  A benchmark of any size is indexed in
+    shards of about ``shard_chars`` characters, so what a task holds is bounded;
+    scores rest on the statistics of all items, whatever the number of shards.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = 1 + size // SHARD_CHARS
+    shards = 1 + size // shard_chars
+    parts = shard_statistics(items, shards) if shards > 1 else [(items, None)]
     found = []
-    for shard in range(shards):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard) if shards > 1 else items
-        index = ItemIndex([tuple(r) for r in part.orderBy("item_id", "text").collect()])
-        found.append(_search(index)(F.col(text_col)))
-    return docs.withColumn("leaks", found[0] if shards == 1 else F.concat(*found))
+    for part, statistics in parts:
+        rows = part.orderBy("item_id", "text").select("item_id", "text").collect()
+        found.append(_search(ItemIndex([tuple(r) for r in rows], statistics))(F.col(text_col)))
+    return docs.withColumn("leaks", found[0] if shards == 1 else F.array_sort(F.concat(*found)))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,19 @@ def test_leaks_are_found_anywhere_and_clean_texts_left_alone(spark):
     assert found == {0: [], 1: [4], 2: [5], 3: []} | {100 + at: [7] for at in (0, 40, 63, 64, 65, 1_000, 4_999)}
 
 
+def test_shards_change_nothing(spark):
+    items = [*_items(150), (200, "Lone kalo mirentus?")]
+    # Without its first word an item scores below 1, by how rare that word is among all items.
+    rows = [(i, text.split(" ", 1)[1]) for i, text in items]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    one, many = (
+        {(r.doc_id, x.item_id, round(x.score, 9), x.question_overlap, x.answer_overlap) for r in find_leaks(docs, benchmark, shard_chars=size).collect() for x in r.leaks}
+        for size in (10**6, 2_000)
+    )
+    assert one == many and len(one) > 40 and len({score for _, _, score, *_ in one}) > 10
+
+
 def test_odd_documents(spark, odd_documents, no_documents):
     benchmark = spark.createDataFrame([(1, None), (2, ""), (None, "the small house by the river"), (3, " . "), (4, "said")], "item_id long, text string")
     rows = find_leaks(odd_documents, benchmark).collect()
