@@ -1,9 +1,9 @@
 """Published answers that follow every landing without recomputing whole months.
 
 When files are replaced, only rides of their old or new rows can enter or leave
-a month.  The month's other files are searched for just those rides; what is left
-are the rides that come or go, and each adds to or takes from the sums of its
-month and pickup hour.
+a month.  They are compared with the rides of the month's other files; what is
+left are the rides that come or go, and each adds to or takes from the sums of
+its month and pickup hour.
 
 Differences are stored before the raw table changes.  So a batch that broke off
 and runs again finds them, however far it came.
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import round_half_up
 from ridelake.functions.totals import mean_total, total_sums
-from ridelake.operators.joins import join_small
-from ridelake.operators.rides import project_rides, ride_changes
+from ridelake.operators.joins import BROADCAST_MAX_ROWS, join_small
+from ridelake.operators.rides import changed_rides, project_rides
 from ridelake.plans.ingest import ingest_landings
 from ridelake.plans.lake import Lake
 from ridelake.plans.storage import folder_exists, write_once
-from ridelake.schemas import RAW_COLUMNS, RIDE_NAMES
+from ridelake.schemas import RIDE_NAMES
 
 GROUP = ("dtref", "pickup_hour")
 COLUMNS = "pickup_hour int, rides bigint, avg_passengers double, media_total_mes double, dtref int"
@@ -67,14 +67,18 @@ class MonthlyAnswers:
         months = [r[0] for r in files.select("dtref").distinct().collect()]
         replaced = files.select(F.col("file_name").alias("src_file"), F.lit(True).alias("replaced"))
         held = join_small(self.lake.raw_months_with_files(months), replaced, "src_file", "left")
-        old = held.where("replaced").select(*RAW_COLUMNS).withColumns({"before": F.lit(True), "after": F.lit(False)})
-        new = rows.select(*RAW_COLUMNS).withColumns({"before": F.lit(False), "after": F.lit(True)})
-        touched = old.unionByName(new)
-        kept = held.where("replaced is null").select(*RAW_COLUMNS).withColumns({"before": F.lit(True), "after": F.lit(True)})
-        hashes = project_rides(touched).select(_ride_hash().alias("ride")).distinct()
-        ride = project_rides(kept, "before", "after", F.struct("*").alias("row")).withColumn("ride", _ride_hash())
-        also_elsewhere = join_small(ride.select("ride", "row"), hashes, "ride", "left_semi").select("row.*")
-        changed = ride_changes(touched.unionByName(also_elsewhere)).withColumn("n", F.when(F.col("change") == "added", 1).otherwise(-1))
+        held = held.withColumns({"before": F.lit(True), "after": F.col("replaced").isNull()})
+        old = project_rides(held, "before", "after")
+        new = project_rides(rows.withColumns({"before": F.lit(False), "after": F.lit(True)}), "before", "after")
+        touched = rows.count()
+        if touched <= BROADCAST_MAX_ROWS:
+            touched += held.where("replaced").count()
+        if touched <= BROADCAST_MAX_ROWS:
+            # So few rides go to where the months are read.  More would be shuffled together with
+            # the months to find them there, which comparing both at once does as well.
+            hashes = old.where(~F.col("after")).unionByName(new).select(_ride_hash().alias("ride")).distinct()
+            old = join_small(old.withColumn("ride", _ride_hash()), hashes, "ride", "left_semi", small_rows=touched).drop("ride")
+        changed = changed_rides(old.unionByName(new)).withColumn("n", F.when(F.col("change") == "added", 1).otherwise(-1))
         n, passengers = F.col("n"), F.col("passenger_count").cast("long")
         sums = {
             "rides": n,
