@@ -31,8 +31,7 @@ from ridelake.llm.texts import documents, groups_of, in_fold, keep, slices, word
 DEPTH = 5  # bytes of the longest context
 MIDDLE, TOP = 4, 2  # bytes of the contexts that split the tree: no task holds more than what lies between two of them
 SPACE, END = b" ", b"\n"  # neither is part of a word
-# Words that hold at least one in so many tokens are looked up in each task; there can be no more than this.
-FREQUENT_WORDS = 1 << 17
+FREQUENT_WORDS = 1 << 17  # most words that are looked up in each task, the most frequent first; others are joined
 SENT_GRAMS = 4_000_000  # most grams whose costs are sent to the tasks (16 bytes each), the most frequent first; others are joined
 WORDS_AT_ONCE = 300_000
 GRAMS_AT_ONCE = 2_000_000
@@ -59,11 +58,11 @@ def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     coded = [SPACE.join([*text, END]) for text in texts]
     lengths = np.fromiter(map(len, coded), np.int64, len(coded))
     before = SPACE * DEPTH
-    data = np.frombuffer(before + before.join(coded), dtype=np.uint8)
-    numbers = np.zeros(len(data) - DEPTH, np.int64)
-    for i in range(DEPTH + 1):
-        numbers <<= 8
-        numbers |= data[i : len(data) - DEPTH + i]
+    data = before + before.join(coded)
+    # The eight bytes from each place on, read as one number; a gram is the first of them.
+    numbers = np.ndarray(len(data) - DEPTH, ">i8", data + bytes(8), strides=(1,)).astype(np.int64)
+    numbers >>= 8 * (7 - DEPTH)
+    numbers &= (1 << 8 * (DEPTH + 1)) - 1
     coding = np.ones(len(numbers), bool)
     ends = np.cumsum(lengths + DEPTH)[:-1] - DEPTH
     coding[(ends[:, None] + np.arange(DEPTH)).ravel()] = False
@@ -188,19 +187,25 @@ def count_grams(docs: DataFrame, training: Column, text_col: str) -> DataFrame:
     counted = pa.schema([("gram", pa.int64()), ("train", pa.int64()), ("total", pa.int64())])
 
     def merge(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        marked, place = np.unique(np.concatenate([m for m, _ in held]), return_inverse=True)
-        return marked, np.bincount(place, np.concatenate([n for _, n in held]), len(marked)).astype(np.int64)
+        marked = np.concatenate([m for m, _ in held])
+        order = np.argsort(marked)
+        marked = marked[order]
+        starts = np.flatnonzero(np.append(True, marked[1:] != marked[:-1]))
+        return marked[starts], np.add.reduceat(np.concatenate([n for _, n in held])[order], starts)
 
     def out(marked: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(marked >> 1), pa.array(times * (marked & 1)), pa.array(times)], schema=counted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in slices(batches, "text", 4 * TEXT_BYTES_AT_ONCE):
-            numbers, lengths = grams([words(text) for text in batch["text"].to_pylist()])
-            learned = np.array([bool(x) for x in batch["training"].to_pylist()], dtype=np.int64)
-            marked = np.sort(numbers << 1 | np.repeat(learned, lengths))
-            starts = np.flatnonzero(np.diff(marked, prepend=-1))
+        for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
+            marked, lengths = grams([words(text) for text in batch["text"].to_pylist()])
+            learned = np.array([bool(x) for x in batch["training"].to_pylist()])
+            # In place: these are eight bytes for each byte of text.
+            marked <<= 1
+            marked |= np.repeat(learned, lengths)
+            marked.sort()
+            starts = np.flatnonzero(np.append(True, marked[1:] != marked[:-1]))
             held.append((marked[starts], np.diff(starts, append=len(marked))))
             if sum(len(m) for m, _ in held) > GRAMS_AT_ONCE:
                 held = [merge(held)]
@@ -273,10 +278,10 @@ def context_tree(counted: DataFrame) -> DataFrame:
     return spread(leaves.unionByName(shares, allowMissingColumns=True)).mapInPandas(price, "gram long, cost double")
 
 
-def sent_from(costs: DataFrame, most: int) -> int:
-    """The least total, a power of two, from which on there are at most ``most`` grams."""
+def sent_from(counted: DataFrame, most: int) -> int:
+    """The least total, a power of two, from which on there are at most ``most`` rows."""
     power = F.length(F.bin("total")) - 1
-    sizes = dict(costs.groupBy(power.alias("power")).count().collect())
+    sizes = dict(counted.groupBy(power.alias("power")).count().collect())
     least, held = 1 + max(sizes, default=0), 0
     while least and held + sizes.get(least - 1, 0) <= most:
         least -= 1
@@ -295,12 +300,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     the ``sent_grams`` most frequent grams are looked up in each task.
     """
     vocabulary = keep(count_words(docs, training, text_col), "words")
-    n_train, n_distinct, n_all = vocabulary.agg(
-        F.coalesce(F.sum("train"), F.lit(0)), F.count(F.when(F.col("train") > 0, 1)), F.coalesce(F.sum("total"), F.lit(0))
-    ).first()
+    n_train, n_distinct = vocabulary.agg(F.coalesce(F.sum("train"), F.lit(0)), F.count(F.when(F.col("train") > 0, 1))).first()
     base = F.log10((F.col("train") + 0.5) / (n_train + 0.5 * (n_distinct + 1)))
     priced = vocabulary.select("token", "total", (F.col("train") > 0).cast("long").alias("seen"), base.alias("base"))
-    frequent = F.col("total") * FREQUENT_WORDS >= n_all
+    frequent = F.col("total") >= sent_from(vocabulary, FREQUENT_WORDS)
     known = priced.where(frequent).toArrow().to_pandas()
     places = {bytes(t): i for i, t in enumerate(known["token"])}
     # The last entry stands for words that are not sent.

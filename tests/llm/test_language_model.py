@@ -92,3 +92,20 @@ def test_word_order_matters(spark):
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     scores = {r.doc_id: r.score for r in lm.score_texts(frame, F.col("doc_id") < 100).collect()}
     assert scores[100] > scores[101] + 5
+
+
+def test_as_many_words_are_sent_as_fit(spark, monkeypatch):
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 8)
+    # One word makes up nearly all of the text; the four others are sent all the same, so no word is left to be joined.
+    docs = spark.createDataFrame([(i, "the " * 500 + "ant bee cat dog") for i in range(2)], "doc_id long, text string")
+    sent = []
+    found = lm.sent_from
+
+    def watched(counted, most):
+        sent.append(counted.where(F.col("total") >= found(counted, most)).count())
+        return found(counted, most)
+
+    monkeypatch.setattr(lm, "sent_from", watched)
+    rows = lm.score_texts(docs, F.lit(True)).collect()
+    assert sent[0] == 6  # with the end mark
+    assert [(r.n_tokens, r.n_known) for r in rows] == [(505, 505)] * 2
